@@ -8,8 +8,14 @@ cluster's shared folder (spark.checkpoint.dir) and return it read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from moodgrid.config import CORRECTED, FeatureOptions
+from moodgrid.operators import channels
 from moodgrid.operators.aggregate import raw_buckets, restrict_catalog
+from moodgrid.operators.channels import load_channels
+from moodgrid.plans import report
+from moodgrid.plans.features import build_features
 from moodgrid.plans.raw_store import RawStore, build_raw
 from moodgrid.session import new_run_dir
 from moodgrid.sources import tables
@@ -36,3 +42,73 @@ def raw_buckets_by_period(spark: SparkSession, folder: str, period: str = "1 hou
     """Raw groups at a chosen grain: 1 minute, 15 minutes, 1 hour or 1 day."""
     return raw_buckets(tables.scan_posts(spark, folder), tables.asset_catalog(spark, folder),
                        period=period)
+
+
+# --- feature table and its reports -------------------------------------------
+
+def stored_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the raw table into a fresh store and read it back, cutting the
+    lineage between the post scan and everything built on the raw table."""
+    return build_raw_buckets(spark, folder)
+
+
+def write_partitioned(df: DataFrame, path: str) -> DataFrame:
+    """Write a per-asset table partitioned by asset, rows in time order, and
+    read it back.  Range partitioning on (asset, __time) keeps a dominant
+    asset from landing in one task."""
+    (df.repartitionByRange("asset", "__time").sortWithinPartitions("asset", "__time")
+       .write.mode("overwrite").partitionBy("asset").parquet(path))
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def feature_table(spark: SparkSession, folder: str, opts: FeatureOptions = CORRECTED,
+                  raw: DataFrame | None = None) -> DataFrame:
+    """The feature table of every asset, stored partitioned by asset."""
+    raw = stored_raw(spark, folder) if raw is None else raw
+    chans = load_channels(tables.channel_rules(spark, folder))
+    feats = build_features(raw, chans, opts)
+    return write_partitioned(feats, new_run_dir(spark, "features"))
+
+
+def build_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense 15-minute feature table: per channel volume, sentiment and
+    emotion sums, plus total volume, for every asset."""
+    return feature_table(spark, folder)
+
+
+def profile_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of every feature column of every asset, from the stored
+    feature table."""
+    return report.profile_features(feature_table(spark, folder))
+
+
+def feature_column_families(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature column counts by name family, per asset."""
+    return report.column_families(feature_table(spark, folder))
+
+
+def channel_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows and posts each channel takes, per asset, plus rows in none."""
+    chans = load_channels(tables.channel_rules(spark, folder))
+    return channels.channel_row_counts(stored_raw(spark, folder), chans)
+
+
+def fanout_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Buckets where joining channel slices on time would multiply values."""
+    chans = load_channels(tables.channel_rules(spark, folder))
+    return channels.fanout_factors(stored_raw(spark, folder), chans)
+
+
+def posts_outside_channels(spark: SparkSession, folder: str) -> DataFrame:
+    """Per asset and day, matched posts that fall in no channel, and posts
+    counted in more than one."""
+    chans = load_channels(tables.channel_rules(spark, folder))
+    raw = stored_raw(spark, folder)
+    n_ch = F.size(channels.channel_memberships(chans))
+    return raw.groupBy("asset", F.to_date("__time").alias("day")).agg(
+        F.sum("volume").alias("all_posts"),
+        F.sum(F.when(n_ch > 0, F.col("volume")).otherwise(0)).alias("in_channels"),
+        F.sum(F.when(n_ch > 1, F.col("volume") * (n_ch - 1)).otherwise(0)).alias("double_counted"),
+    ).select("asset", "day", F.col("all_posts").cast("long"), F.col("in_channels").cast("long"),
+             (F.col("all_posts") - F.col("in_channels")).cast("long").alias("outside"),
+             F.col("double_counted").cast("long"))
