@@ -154,3 +154,60 @@ def tag_asset_posts(posts: DataFrame, catalog: DataFrame) -> DataFrame:
     slim = posts.select("post_id", "ingested_at", "__time", "topics", "top_keywords")
     return tag_assets(slim, catalog).select(
         "post_id", "ingested_at", "__time", "asset", "match_kind", "n_topic_hits")
+
+
+# Largest number of catalog elements inlined into a per-row lookup expression.
+INLINE_ELEMENT_LIMIT = 20_000
+
+
+def catalog_lookup(catalog: DataFrame) -> dict[str, dict[str, list[str]]] | None:
+    """{'t': topic id -> assets, 'k': keyword -> assets} for catalogs of at
+    most INLINE_ELEMENT_LIMIT elements; None for larger ones."""
+    rows = (catalog_elements(catalog).select("_kind", "_element", "asset")
+            .limit(INLINE_ELEMENT_LIMIT + 1).collect())
+    if len(rows) > INLINE_ELEMENT_LIMIT:
+        return None
+    out: dict[str, dict[str, list[str]]] = {"t": {}, "k": {}}
+    for r in rows:
+        out[r["_kind"]].setdefault(r["_element"], []).append(r["asset"])
+    return out
+
+
+def _lookup_map(entries: dict[str, list[str]]) -> Column:
+    if not entries:
+        return F.create_map().cast("map<string,array<string>>")
+    args = []
+    for k in sorted(entries):
+        args += [F.lit(k), F.array(*[F.lit(a) for a in sorted(set(entries[k]))])]
+    return F.create_map(*args)
+
+
+def assets_of_row(lookup: dict[str, dict[str, list[str]]]) -> Column:
+    """Sorted distinct assets a post row matches, evaluated on the row itself
+    (no join, no shuffle); apply the time cut-off separately."""
+    tmap, kmap = _lookup_map(lookup["t"]), _lookup_map(lookup["k"])
+    none = F.array().cast("array<string>")
+    hits = F.concat(
+        F.flatten(F.transform(_nonnull("topics"), lambda x: F.coalesce(F.try_element_at(tmap, x), none))),
+        F.flatten(F.transform(_nonnull("top_keywords"),
+                              lambda x: F.coalesce(F.try_element_at(kmap, x), none))))
+    return F.array_sort(F.array_distinct(hits))
+
+
+def with_matched_assets(posts: DataFrame, catalog: DataFrame, cutoff: str = "all",
+                        since: str | None = HISTORY_START) -> DataFrame:
+    """Posts with `assets`: the sorted assets each row matches (empty when
+    none).  Small catalogs are looked up inline on each row; large ones are
+    matched with the element join and regrouped by a row id."""
+    lookup = catalog_lookup(catalog)
+    in_time = (F.lit(True) if cutoff == "none" or since is None
+               else F.col("__time") >= F.lit(since).cast("timestamp_ntz"))
+    if lookup is not None:
+        return posts.withColumn(
+            "assets", F.when(in_time, assets_of_row(lookup)).otherwise(F.array().cast("array<string>")))
+    keyed = posts.withColumn("_row", F.monotonically_increasing_id())
+    tagged = tag_assets(keyed.select("_row", "__time", "topics", "top_keywords"), catalog,
+                        cutoff="none" if cutoff == "none" else "all", since=since)
+    sets = tagged.groupBy("_row").agg(F.array_sort(F.collect_set("asset")).alias("assets"))
+    return keyed.join(sets, "_row", "left").withColumn(
+        "assets", F.coalesce("assets", F.array().cast("array<string>"))).drop("_row")

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodgrid.config import CORRECTED, FeatureOptions
-from moodgrid.operators import channels
+from moodgrid.config import CORRECTED, EMOTIONS, FeatureOptions
+from moodgrid.operators import analytics, channels, matching, prices, quality
+from moodgrid.operators import catalog as catalog_ops
 from moodgrid.operators.aggregate import raw_buckets, restrict_catalog
 from moodgrid.operators.channels import load_channels
 from moodgrid.plans import report
@@ -112,3 +113,239 @@ def posts_outside_channels(spark: SparkSession, folder: str) -> DataFrame:
     ).select("asset", "day", F.col("all_posts").cast("long"), F.col("in_channels").cast("long"),
              (F.col("all_posts") - F.col("in_channels")).cast("long").alias("outside"),
              F.col("double_counted").cast("long"))
+
+
+# --- matching and catalog ------------------------------------------------------
+
+def _posts_catalog(spark: SparkSession, folder: str):
+    return tables.scan_posts(spark, folder), tables.asset_catalog(spark, folder)
+
+
+def tag_asset_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every (post row, asset) match, and whether by topic, keyword or both."""
+    return matching.tag_asset_posts(*_posts_catalog(spark, folder))
+
+
+def asset_post_counts_by_cutoff_mode(spark: SparkSession, folder: str) -> DataFrame:
+    """Matched rows per asset when only topic matches obey the cut-off,
+    versus when all matches do."""
+    return analytics.cutoff_mode_counts(*_posts_catalog(spark, folder))
+
+
+def keyword_case_misses(spark: SparkSession, folder: str) -> DataFrame:
+    """Post keywords missed by the exact match only through case or blanks."""
+    return catalog_ops.keyword_case_misses(*_posts_catalog(spark, folder))
+
+
+def unknown_topic_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic ids on posts that no catalogued asset owns."""
+    return catalog_ops.unknown_topic_ids(*_posts_catalog(spark, folder))
+
+
+def catalog_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Problems of the asset catalog, one row each."""
+    return catalog_ops.catalog_problems(tables.asset_catalog(spark, folder))
+
+
+def channel_rule_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct channel rules with copies and overlaps between channels."""
+    return catalog_ops.channel_rule_checks(tables.channel_rules(spark, folder))
+
+
+def pending_assets(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogued assets without stored raw rows, still to be fetched."""
+    return catalog_ops.pending_assets(tables.asset_catalog(spark, folder),
+                                      tables.fetched_buckets(spark, folder))
+
+
+# --- posts quality ---------------------------------------------------------------
+
+def dedupe_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Current version of every post and its delivery counts; the current
+    posts table (all columns) is written and read back."""
+    current = quality.current_versions(tables.scan_posts(spark, folder))
+    path = new_run_dir(spark, "current_posts")
+    current.write.mode("overwrite").parquet(path)
+    return quality.dedupe_summary(spark.read.schema(current.schema).parquet(path))
+
+
+def validate_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows breaking a schema rule, with every rule broken.  Clean rows and
+    failing rows are written apart; the failing ones are returned."""
+    clean, bad = quality.split_valid_posts(tables.scan_posts(spark, folder))
+    root = new_run_dir(spark, "validated_posts")
+    clean.write.mode("overwrite").parquet(f"{root}/clean")
+    bad.write.mode("overwrite").parquet(f"{root}/quarantine")
+    return spark.read.schema(bad.schema).parquet(f"{root}/quarantine").select(
+        "post_id", "ingested_at", "reasons")
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per publication day, how many posts arrived late and how late."""
+    return quality.late_arrivals(tables.scan_posts(spark, folder))
+
+
+def repeat_delivery_by_domain(spark: SparkSession, folder: str) -> DataFrame:
+    """Per domain, repeated deliveries and posts rescored on redelivery."""
+    return quality.repeat_delivery_by_domain(tables.scan_posts(spark, folder))
+
+
+def posts_column_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Completeness and validity of every posts column."""
+    return quality.column_quality(tables.scan_posts(spark, folder))
+
+
+# --- prices ------------------------------------------------------------------------
+
+def token_price_series(spark: SparkSession, folder: str, token: str = "quark-coin") -> DataFrame:
+    """Price observations of one token since the history cut-off, as stored."""
+    return prices.price_series(tables.scan_prices(spark, folder), token)
+
+
+def price_tick_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored token: tick counts, bad prices, repeats and time range."""
+    return prices.tick_quality(tables.scan_prices(spark, folder), tables.asset_catalog(spark, folder))
+
+
+def clean_price_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean ticks written to a fresh folder (dropped ticks beside them,
+    with their reason) and read back."""
+    clean, dropped = prices.clean_ticks(tables.scan_prices(spark, folder))
+    root = new_run_dir(spark, "clean_ticks")
+    clean.write.mode("overwrite").parquet(f"{root}/clean")
+    dropped.write.mode("overwrite").parquet(f"{root}/dropped")
+    return spark.read.schema(clean.schema).parquet(f"{root}/clean")
+
+
+def clean_price_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalised ticks without invalid prices, repeats or isolated spikes."""
+    return clean_price_table(spark, folder)
+
+
+def price_candles(spark: SparkSession, folder: str) -> DataFrame:
+    """15-minute open, high, low and close per token from clean ticks."""
+    return prices.candles(clean_price_table(spark, folder))
+
+
+def price_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """15-minute log returns per token from consecutive candle closes."""
+    return prices.log_returns(prices.candles(clean_price_table(spark, folder)))
+
+
+def price_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of more than an hour without a clean tick, per token."""
+    return prices.gaps(clean_price_table(spark, folder))
+
+
+# --- matched-post reports -------------------------------------------------------------
+
+_M_COLS = ["__time", "domain", "source_type", "sentiment", "top_keywords"]
+_EMO = [f"emotion_{e}" for e in EMOTIONS]
+
+
+def _matched(spark: SparkSession, folder: str, cols: list[str]) -> DataFrame:
+    return analytics.matched(*_posts_catalog(spark, folder), cols)
+
+
+def _channels(spark: SparkSession, folder: str):
+    return load_channels(tables.channel_rules(spark, folder))
+
+
+def top_domains_per_asset(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten domains carrying most matched posts of each asset."""
+    return analytics.top_domains(_matched(spark, folder, ["domain"]))
+
+
+def top_keywords_per_asset(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty keywords on most matched posts of each asset."""
+    return analytics.top_keywords(_matched(spark, folder, ["top_keywords"]))
+
+
+def rising_keywords_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Each week's ten keywords with the largest growth in posts."""
+    return analytics.rising_keywords(tables.scan_posts(spark, folder))
+
+
+def asset_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per asset and day: posts, sentiment, news share, dominant emotion."""
+    return analytics.daily_summary(_matched(spark, folder, ["__time", "sentiment", "source_type", *_EMO]))
+
+
+def dominant_emotion_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per asset and day, matched posts by their strongest emotion."""
+    return analytics.dominant_emotion_counts(_matched(spark, folder, ["__time", *_EMO]))
+
+
+def emotion_profile_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean emotion scores per asset and channel, long form."""
+    m = _matched(spark, folder, ["domain", "source_type", *_EMO])
+    return analytics.emotion_profile_by_channel(m, _channels(spark, folder))
+
+
+def channel_share_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per asset and day, each channel's share of matched posts."""
+    m = _matched(spark, folder, ["__time", "domain", "source_type"])
+    return analytics.channel_share_daily(m, _channels(spark, folder))
+
+
+def news_social_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Per asset and day, news minus social mean sentiment."""
+    return analytics.news_social_divergence(_matched(spark, folder, ["__time", "source_type", "sentiment"]))
+
+
+def source_type_mix_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly share of each source type among an asset's matched posts."""
+    return analytics.source_type_mix_weekly(_matched(spark, folder, ["__time", "source_type"]))
+
+
+def activity_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Bursts of matched posts per asset split by 30-minute quiet gaps."""
+    return analytics.activity_sessions(_matched(spark, folder, ["__time", "sentiment"]))
+
+
+def rolling_sentiment_24h(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing 24-hour posts and mean sentiment at each active bucket."""
+    return analytics.rolling_sentiment_24h(_matched(spark, folder, ["__time", "sentiment"]))
+
+
+def volume_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Buckets more than three deviations above the trailing week."""
+    return analytics.volume_spikes(_matched(spark, folder, ["__time", "sentiment"]))
+
+
+def asset_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """History span and bucket coverage of each asset's matched posts."""
+    posts, cat = _posts_catalog(spark, folder)
+    return analytics.coverage(analytics.matched(posts, cat, ["__time", "sentiment"]), cat)
+
+
+def topic_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily posts and mean sentiment per topic id found on posts."""
+    return analytics.topic_volume_daily(tables.scan_posts(spark, folder))
+
+
+def domain_channel_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Busy domains outside every channel, as candidate channel rules."""
+    m = _matched(spark, folder, ["domain", "source_type"])
+    return analytics.domain_channel_candidates(m, _channels(spark, folder))
+
+
+def _rows_with_assets(spark: SparkSession, folder: str, cutoff: str = "all") -> DataFrame:
+    posts, cat = _posts_catalog(spark, folder)
+    slim = posts.select("__time", "sentiment", "topics", "top_keywords")
+    return matching.with_matched_assets(slim, cat, cutoff=cutoff)
+
+
+def asset_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    """How often two assets are matched by the same post row."""
+    return analytics.cooccurrence(_rows_with_assets(spark, folder))
+
+
+def market_sentiment_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly mean sentiment of all posts matched to any asset."""
+    return analytics.market_sentiment_index(_rows_with_assets(spark, folder))
+
+
+def unmatched_posts_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, post rows matching no asset, by reason."""
+    return analytics.unmatched_daily(_rows_with_assets(spark, folder, cutoff="none"))
