@@ -37,7 +37,7 @@ def _empty():
 
 
 def _nonnull(col: str) -> Column:
-    return F.filter(F.coalesce(F.col(col), _empty()), lambda x: x.isNotNull())
+    return F.array_compact(F.coalesce(F.col(col), _empty()))
 
 
 def eligible_assets(catalog: DataFrame) -> DataFrame:
@@ -84,14 +84,13 @@ def tag_assets(posts: DataFrame, catalog: DataFrame, cutoff: str = "all",
     src = since_filter(posts, since) if cutoff == "all" else posts
     post_cols = src.columns
 
-    elems = F.concat(
-        F.transform(F.array_distinct(_nonnull("topics")),
-                    lambda x: F.struct(F.lit("t").alias("_kind"), x.alias("_element"))),
-        F.transform(F.array_distinct(_nonnull("top_keywords")),
-                    lambda x: F.struct(F.lit("k").alias("_kind"), x.alias("_element"))),
-    )
-    exploded = src.select("*", F.explode(elems).alias("_e")).select(
-        *post_cols, F.col("_e._kind").alias("_kind"), F.col("_e._element").alias("_element"))
+    # Distinct topic ids followed by distinct keywords; the position tells
+    # which list an element came from.
+    topics = F.array_distinct(_nonnull("topics"))
+    elems = F.concat(topics, F.array_distinct(_nonnull("top_keywords")))
+    exploded = src.select("*", F.size(topics).alias("_nt"), F.posexplode(elems).alias("_pos", "_element"))
+    exploded = exploded.select(
+        *post_cols, F.when(F.col("_pos") < F.col("_nt"), "t").otherwise("k").alias("_kind"), "_element")
 
     cat = checked_broadcast(catalog_elements(catalog))
     joined = exploded.join(cat, ["_kind", "_element"], "inner")

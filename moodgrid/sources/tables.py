@@ -68,6 +68,17 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the cluster's cores when its files split into
+    fewer tasks than that (a table stored as one row group reads as a single
+    task).  Large tables already split into many tasks and are left alone.
+    Filters and column pruning still reach the scan below the repartition."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
     reader = spark.read
@@ -78,12 +89,12 @@ def read_table(spark: SparkSession, folder: str, name: str,
 
 def scan_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Scored posts, one row per stored delivery."""
-    return read_table(spark, folder, "posts", POSTS_SCHEMA)
+    return spread(read_table(spark, folder, "posts", POSTS_SCHEMA))
 
 
 def scan_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Price observations per token."""
-    return read_table(spark, folder, "price_ticks", PRICE_SCHEMA)
+    return spread(read_table(spark, folder, "price_ticks", PRICE_SCHEMA))
 
 
 def asset_catalog(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,6 +25,6 @@ def spark():
     session = builder.getOrCreate()
     # Tests name their own shared folder only where the cluster names none.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "shared"))
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "shared"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
