@@ -19,7 +19,7 @@ from moodgrid.plans import report
 from moodgrid.plans.features import build_features
 from moodgrid.plans.raw_store import RawStore, build_raw
 from moodgrid.session import new_run_dir
-from moodgrid.sources import tables
+from moodgrid.sources import responses, stored, tables
 
 
 def build_raw_buckets(spark: SparkSession, folder: str, store_root: str | None = None,
@@ -349,3 +349,69 @@ def market_sentiment_index(spark: SparkSession, folder: str) -> DataFrame:
 def unmatched_posts_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, post rows matching no asset, by reason."""
     return analytics.unmatched_daily(_rows_with_assets(spark, folder, cutoff="none"))
+
+
+# --- saved responses and stored raw aggregates ------------------------------------
+
+def _responses(spark: SparkSession, folder: str):
+    return responses.load_responses(tables.fetch_responses(spark, folder))
+
+
+def load_fetch_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved responses as typed raw rows bound by name; failed or malformed
+    responses are written to a quarantine beside the rows."""
+    rows, bad = _responses(spark, folder)
+    root = new_run_dir(spark, "responses")
+    rows.write.mode("overwrite").parquet(f"{root}/rows")
+    bad.write.mode("overwrite").parquet(f"{root}/quarantine")
+    return spark.read.schema(rows.schema).parquet(f"{root}/rows")
+
+
+def response_fetch_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per asset: responses that succeeded, failed or came back empty."""
+    return responses.fetch_audit(tables.fetch_responses(spark, folder))
+
+
+def _parsed_stored(spark: SparkSession, folder: str):
+    return stored.parse_stored(tables.fetched_buckets(spark, folder))
+
+
+def parse_stored_raw_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored raw aggregates with UTC times; failing rows are written to a
+    quarantine with their reason."""
+    ok, bad = _parsed_stored(spark, folder)
+    root = new_run_dir(spark, "stored_raw")
+    ok.write.mode("overwrite").parquet(f"{root}/rows")
+    bad.write.mode("overwrite").parquet(f"{root}/quarantine")
+    return spark.read.schema(ok.schema).parquet(f"{root}/rows")
+
+
+def stored_raw_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored aggregates whose sums contradict their means, and groups
+    stored more than once with different values."""
+    return stored.consistency_problems(_parsed_stored(spark, folder)[0])
+
+
+def raw_response_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups missing from saved responses or the stored table, or whose
+    volumes differ."""
+    return stored.reconcile(_responses(spark, folder)[0], _parsed_stored(spark, folder)[0])
+
+
+# --- restatement -----------------------------------------------------------------------
+
+def late_data_restatement(spark: SparkSession, folder: str,
+                          cut: str = "2024-01-15 00:00:00") -> DataFrame:
+    """Feature buckets whose total volume changes once posts that arrived
+    after `cut` are added."""
+    posts, cat = _posts_catalog(spark, folder)
+    chans = _channels(spark, folder)
+    early = posts.filter(F.col("ingested_at") <= F.lit(cut).cast("timestamp_ntz"))
+    before = build_features(raw_buckets(early, cat), chans).select(
+        "asset", "__time", F.col("total_volume").alias("volume_before"))
+    after = build_features(raw_buckets(posts, cat), chans).select(
+        "asset", "__time", F.col("total_volume").alias("volume_after"))
+    j = before.join(after, ["asset", "__time"], "full_outer").select(
+        "asset", "__time", F.coalesce("volume_before", F.lit(0)).cast("long").alias("volume_before"),
+        F.coalesce("volume_after", F.lit(0)).cast("long").alias("volume_after"))
+    return j.withColumn("delta", F.col("volume_after") - F.col("volume_before")).filter(F.col("delta") != 0)
