@@ -22,7 +22,7 @@ _POST_METRIC_COLUMNS = ["sentiment"] + [f"emotion_{e}" for e in EMOTIONS]
 
 
 def raw_aggregate(tagged: DataFrame, period: str = DEFAULT_PERIOD,
-                  with_means: bool = False) -> DataFrame:
+                  with_means: bool = False, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Group matched post rows into raw buckets.
 
     volume = matching rows; sentiment = mean of non-NULL, non-NaN sentiment;
@@ -37,9 +37,9 @@ def raw_aggregate(tagged: DataFrame, period: str = DEFAULT_PERIOD,
             aggs.append(F.avg(f"emotion_{e}").alias(f"avg_emotion_{e}"))
         aggs.append(F.sum(f"emotion_{e}").alias(f"sum_emotion_{e}"))
     grouped = tagged.groupBy(
-        "asset", time_floor("__time", period).alias("__time"), "domain", "source_type"
+        "asset", time_floor("__time", period).alias("__time"), "domain", "source_type", *extra_keys
     ).agg(*aggs)
-    return grouped.select(*raw_columns(with_means))
+    return grouped.select(*raw_columns(with_means), *extra_keys)
 
 
 def raw_buckets(posts: DataFrame, catalog: DataFrame, period: str = DEFAULT_PERIOD,
