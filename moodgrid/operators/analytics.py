@@ -76,10 +76,9 @@ def rising_keywords(posts: DataFrame, n: int = 10, min_posts: int = 20) -> DataF
     weekly = kw.groupBy("week_start", "keyword").agg(F.count("*").alias("posts"))
     prev = weekly.select(F.date_add("week_start", 7).alias("week_start"), "keyword",
                          F.col("posts").alias("prev_posts"))
-    first_week = weekly.agg(F.min("week_start").alias("_first"))
-    cand = (weekly.filter(F.col("posts") >= min_posts)
+    first_week = posts.agg(F.min(week_start("__time"))).first()[0]
+    cand = (weekly.filter((F.col("posts") >= min_posts) & (F.col("week_start") > F.lit(first_week)))
             .join(prev, ["week_start", "keyword"], "left")
-            .join(F.broadcast(first_week), F.col("week_start") > F.col("_first"), "inner")
             .select("week_start", "keyword", "posts",
                     F.coalesce("prev_posts", F.lit(0)).cast("long").alias("prev_posts")))
     cand = cand.withColumn("growth", F.col("posts") - F.col("prev_posts"))

@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodgrid.config import CORRECTED, EMOTIONS, FeatureOptions
-from moodgrid.operators import analytics, channels, matching, prices, quality
+from moodgrid.operators import (analytics, approx, channels, correlation, graph, matching, ml, prices,
+                                quality)
 from moodgrid.operators import catalog as catalog_ops
 from moodgrid.operators.aggregate import raw_buckets, restrict_catalog
 from moodgrid.operators.channels import load_channels
 from moodgrid.plans import report
 from moodgrid.plans.features import build_features
 from moodgrid.plans.raw_store import RawStore, build_raw
-from moodgrid.session import new_run_dir
+from moodgrid.session import cut_lineage, new_run_dir
 from moodgrid.sources import responses, stored, tables
 
 
@@ -415,3 +416,82 @@ def late_data_restatement(spark: SparkSession, folder: str,
         "asset", "__time", F.coalesce("volume_before", F.lit(0)).cast("long").alias("volume_before"),
         F.coalesce("volume_after", F.lit(0)).cast("long").alias("volume_after"))
     return j.withColumn("delta", F.col("volume_after") - F.col("volume_before")).filter(F.col("delta") != 0)
+
+
+# --- statistics, sketches, graph and models ---------------------------------------------
+
+def _sentiment_and_returns(spark: SparkSession, folder: str):
+    posts, cat = _posts_catalog(spark, folder)
+    sent = correlation.bucket_sentiment(analytics.matched(posts, cat, ["__time", "sentiment"]))
+    rets = prices.log_returns(prices.candles(prices.clean_ticks(tables.scan_prices(spark, folder))[0]))
+    return sent, rets, cat
+
+
+def sentiment_return_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per asset, correlation of bucket sentiment with the next bucket's
+    price return."""
+    out = correlation.sentiment_return_correlation(*_sentiment_and_returns(spark, folder), lags=(1,))
+    return out.select("asset", "n", "corr")
+
+
+def lagged_sentiment_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per asset, correlation of bucket sentiment with returns 0 to 8
+    buckets later."""
+    return correlation.sentiment_return_correlation(*_sentiment_and_returns(spark, folder),
+                                                    lags=tuple(range(9)))
+
+
+def sentiment_return_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Per asset, least squares of the next return on sentiment and log
+    post volume."""
+    return correlation.sentiment_return_regression(*_sentiment_and_returns(spark, folder))
+
+
+def emotion_correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlation between every pair of emotion scores."""
+    return correlation.emotion_correlations(tables.scan_posts(spark, folder))
+
+
+def approx_distinct_domains_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct domains mentioning each asset per day."""
+    return approx.distinct_domains_daily(_matched(spark, folder, ["__time", "domain"]))
+
+
+def approx_bucket_volume_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median, 90th and 99th percentile of non-empty bucket volume per asset."""
+    return approx.bucket_volume_quantiles(_matched(spark, folder, ["__time", "sentiment"]))
+
+
+def heavy_hitter_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """Keywords above 0.1% of all keyword occurrences, with their counts."""
+    return approx.heavy_hitters(tables.scan_posts(spark, folder))
+
+
+def approx_distinct_posts_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct post ids published per day."""
+    return approx.distinct_posts_daily(tables.scan_posts(spark, folder))
+
+
+def asset_cooccurrence_components(spark: SparkSession, folder: str, min_posts: int = 50) -> DataFrame:
+    """Clusters of assets linked, transitively, by frequent co-mention."""
+    pairs = asset_cooccurrence(spark, folder).filter(F.col("posts") >= min_posts)
+    vertices = matching.eligible_assets(tables.asset_catalog(spark, folder)).select("asset")
+    return graph.connected_components(vertices, pairs)
+
+
+def return_direction_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Logistic regression of the next return's sign on the feature table,
+    scored on the latest fifth of buckets."""
+    feats = feature_table(spark, folder)
+    cat = tables.asset_catalog(spark, folder)
+    rets = prices.log_returns(prices.candles(clean_price_table(spark, folder)))
+    # The labelled set is small; materialising it keeps every optimiser pass
+    # from recomputing the feature table and the price cleaning.
+    data = cut_lineage(ml.direction_dataset(feats, rets, cat))
+    cols = [c for c in feats.columns if c not in ("asset", "__time")]
+    return ml.train_direction_classifier(data, cols)
+
+
+def emotion_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Asset-days clustered by their emotion mix into recurring moods."""
+    return ml.mood_clusters(ml.daily_emotion_mix(_matched(spark, folder, ["__time", *_EMO])))
