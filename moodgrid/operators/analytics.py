@@ -16,7 +16,7 @@ from moodgrid.config import EMOTIONS, HISTORY_START
 from moodgrid.functions.scores import argmax_name, dominant_emotion, valid_score
 from moodgrid.functions.time import epoch_micros, time_floor, week_start
 from moodgrid.operators.channels import Channel, any_channel, channel_memberships
-from moodgrid.operators.matching import eligible_assets, tag_assets
+from moodgrid.operators.matching import MATCHED_POSTS_SQL_CTE, eligible_assets, tag_assets
 from moodgrid.operators.timeseries import bucket_grid
 
 _EMPTY = "array<string>"
@@ -330,3 +330,142 @@ def unmatched_daily(rows: DataFrame) -> DataFrame:
         F.count_if(none).cast("long").alias("unmatched"),
         F.count_if(none & no_topics).cast("long").alias("no_topics"),
         F.count_if(none & ~no_topics).cast("long").alias("unknown_topics_only"))
+
+
+# --- DuckDB statements of what the reports return -------------------------------------
+
+_M = MATCHED_POSTS_SQL_CTE
+
+TOP_DOMAINS_SQL = f"""WITH {_M}, c AS (
+  SELECT asset, domain, count(*) AS posts FROM m WHERE domain IS NOT NULL GROUP BY ALL
+)
+SELECT asset, CAST(rank AS INTEGER) AS rank, domain, posts FROM (
+  SELECT *, row_number() OVER (PARTITION BY asset ORDER BY posts DESC, domain) AS rank FROM c)
+WHERE rank <= 10"""
+
+TOP_KEYWORDS_SQL = f"""WITH {_M}, k AS (
+  SELECT asset, unnest(list_distinct(list_filter(coalesce(top_keywords, []::VARCHAR[]),
+                                                 lambda x: x IS NOT NULL))) AS keyword FROM m
+), c AS (SELECT asset, keyword, count(*) AS posts FROM k GROUP BY ALL)
+SELECT asset, CAST(rank AS INTEGER) AS rank, keyword, posts FROM (
+  SELECT *, row_number() OVER (PARTITION BY asset ORDER BY posts DESC, keyword) AS rank FROM c)
+WHERE rank <= 20"""
+
+NEWS_SOCIAL_SQL = f"""WITH {_M}, s AS (
+  SELECT asset, CAST(__time AS DATE) AS day, source_type,
+         CASE WHEN isnan(sentiment) THEN NULL ELSE sentiment END AS s FROM m
+), g AS (
+  SELECT asset, day,
+    count(*) FILTER (WHERE source_type = 'news' AND s IS NOT NULL) AS news_posts,
+    count(*) FILTER (WHERE source_type = 'social' AND s IS NOT NULL) AS social_posts,
+    avg(s) FILTER (WHERE source_type = 'news') AS news_sentiment,
+    avg(s) FILTER (WHERE source_type = 'social') AS social_sentiment
+  FROM s GROUP BY ALL
+)
+SELECT asset, day, news_posts, social_posts, news_sentiment, social_sentiment,
+       news_sentiment - social_sentiment AS gap
+FROM g WHERE news_posts > 0 AND social_posts > 0"""
+
+SOURCE_TYPE_MIX_SQL = f"""WITH {_M}, g AS (
+  SELECT asset, CAST(date_trunc('week', __time) AS DATE) AS week_start, source_type, count(*) AS posts
+  FROM m GROUP BY ALL
+)
+SELECT asset, week_start, source_type, posts,
+       posts / sum(posts) OVER (PARTITION BY asset, week_start) AS share FROM g"""
+
+TOPIC_VOLUME_SQL = """WITH t AS (
+  SELECT unnest(list_distinct(list_filter(coalesce(topics, []::VARCHAR[]), lambda x: x IS NOT NULL))) AS topic_id,
+         CAST(__time AS DATE) AS day, CASE WHEN isnan(sentiment) THEN NULL ELSE sentiment END AS s
+  FROM posts
+)
+SELECT topic_id, day, count(*) AS posts, avg(s) AS sentiment FROM t GROUP BY ALL"""
+
+ACTIVITY_SESSIONS_SQL = f"""WITH {_M}, o AS (
+  SELECT asset, __time, CASE WHEN isnan(sentiment) THEN NULL ELSE sentiment END AS s,
+         lag(__time) OVER (PARTITION BY asset ORDER BY __time) AS prev FROM m
+), b AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR __time - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+            OVER (PARTITION BY asset ORDER BY __time ROWS UNBOUNDED PRECEDING) AS sid FROM o
+)
+SELECT asset, min(__time) AS session_start, max(__time) AS session_end, count(*) AS posts,
+       avg(s) AS sentiment FROM b GROUP BY asset, sid"""
+
+ROLLING_SENTIMENT_SQL = f"""WITH {_M}, b AS (
+  SELECT asset, time_bucket(INTERVAL 15 MINUTE, __time) AS __time, count(*) AS posts,
+         sum(CASE WHEN isnan(sentiment) THEN NULL ELSE sentiment END) AS ss,
+         count(CASE WHEN isnan(sentiment) THEN NULL ELSE sentiment END) AS sn
+  FROM m GROUP BY ALL
+)
+SELECT asset, __time,
+  sum(posts) OVER w AS posts_24h,
+  sum(ss) OVER w / nullif(sum(sn) OVER w, 0) AS sentiment_24h
+FROM b WINDOW w AS (PARTITION BY asset ORDER BY __time
+                    RANGE BETWEEN INTERVAL '23 hours 45 minutes' PRECEDING AND CURRENT ROW)"""
+
+COVERAGE_SQL = f"""WITH {_M}, g AS (
+  SELECT asset, min(__time) AS first_post, max(__time) AS last_post, count(*) AS posts,
+         count(DISTINCT time_bucket(INTERVAL 15 MINUTE, __time)) AS active_buckets,
+         CAST((epoch(max(time_bucket(INTERVAL 15 MINUTE, __time)))
+               - epoch(min(time_bucket(INTERVAL 15 MINUTE, __time)))) / 900 + 1 AS BIGINT) AS grid_buckets
+  FROM m GROUP BY asset
+)
+SELECT c.asset, first_post, last_post, coalesce(posts, 0) AS posts,
+       coalesce(active_buckets, 0) AS active_buckets, coalesce(grid_buckets, 0) AS grid_buckets,
+       CASE WHEN coalesce(grid_buckets, 0) > 0 THEN 1 - active_buckets / grid_buckets END AS empty_share
+FROM cat c LEFT JOIN g USING (asset)"""
+
+CUTOFF_MODE_SQL = """WITH cat AS (
+  SELECT asset, list_filter(topic_ids, lambda x: x IS NOT NULL) AS tids,
+         list_filter(coalesce(keywords, []::VARCHAR[]), lambda x: x IS NOT NULL) AS kws
+  FROM asset_catalog
+  WHERE len(list_filter(coalesce(topic_ids, []::VARCHAR[]), lambda x: x IS NOT NULL)) > 0
+), f AS (
+  SELECT c.asset, p.__time >= TIMESTAMP '2023-10-17 00:00:00' AS recent,
+         len(list_intersect(coalesce(p.topics, []::VARCHAR[]), c.tids)) > 0 AS th,
+         len(list_intersect(coalesce(p.top_keywords, []::VARCHAR[]), c.kws)) > 0 AS kh
+  FROM posts p, cat c
+), g AS (
+  SELECT asset, count(*) FILTER (WHERE (recent AND th) OR kh) AS topics_mode,
+         count(*) FILTER (WHERE recent AND (th OR kh)) AS all_mode
+  FROM f GROUP BY asset
+)
+SELECT asset, topics_mode, all_mode, topics_mode - all_mode AS keyword_only_old FROM g"""
+
+MARKET_INDEX_SQL = f"""WITH {_M}, r AS (
+  SELECT DISTINCT rid, time_bucket(INTERVAL 1 HOUR, __time) AS h,
+         CASE WHEN isnan(sentiment) THEN NULL ELSE sentiment END AS s FROM m
+), a AS (SELECT time_bucket(INTERVAL 1 HOUR, __time) AS h, count(DISTINCT asset) AS assets FROM m GROUP BY 1)
+SELECT r.h AS __time, count(*) AS posts, any_value(a.assets) AS assets, avg(s) AS sentiment
+FROM r JOIN a USING (h) GROUP BY r.h"""
+
+COOCCURRENCE_SQL = f"""WITH {_M}
+SELECT x.asset AS asset_a, y.asset AS asset_b, count(*) AS posts,
+       min(x.__time) AS first_seen, max(x.__time) AS last_seen
+FROM m x JOIN m y ON x.rid = y.rid AND x.asset < y.asset
+GROUP BY ALL"""
+
+UNMATCHED_SQL = """WITH cat AS (
+  SELECT list_filter(topic_ids, lambda x: x IS NOT NULL) AS tids,
+         list_filter(coalesce(keywords, []::VARCHAR[]), lambda x: x IS NOT NULL) AS kws
+  FROM asset_catalog
+  WHERE len(list_filter(coalesce(topic_ids, []::VARCHAR[]), lambda x: x IS NOT NULL)) > 0
+), p AS (
+  SELECT *, EXISTS (SELECT 1 FROM cat c
+                    WHERE len(list_intersect(coalesce(posts.topics, []::VARCHAR[]), c.tids)) > 0
+                       OR len(list_intersect(coalesce(posts.top_keywords, []::VARCHAR[]), c.kws)) > 0) AS hit
+  FROM posts
+)
+SELECT CAST(__time AS DATE) AS day, count(*) AS rows,
+       count(*) FILTER (WHERE NOT hit) AS unmatched,
+       count(*) FILTER (WHERE NOT hit AND coalesce(len(topics), 0) = 0) AS no_topics,
+       count(*) FILTER (WHERE NOT hit AND coalesce(len(topics), 0) > 0) AS unknown_topics_only
+FROM p GROUP BY 1"""
+
+DAILY_SUMMARY_SQL = f"""WITH {_M}
+SELECT asset, CAST(__time AS DATE) AS day, count(*) AS posts,
+       avg(CASE WHEN isnan(sentiment) THEN NULL ELSE sentiment END) AS sentiment,
+       count(*) FILTER (WHERE source_type = 'news') / count(*) AS news_share,
+       CASE WHEN greatest({", ".join(f"coalesce(sum(emotion_{e}), 0)" for e in EMOTIONS)}) > 0 THEN
+         CASE {" ".join(f"WHEN coalesce(sum(emotion_{e}), 0) = greatest({', '.join(f'coalesce(sum(emotion_{x}), 0)' for x in EMOTIONS)}) THEN '{e}'" for e in EMOTIONS)} END
+       END AS dominant_emotion
+FROM m GROUP BY ALL"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodgrid.operators.analytics import bucket_counts, normalised_keywords
+from moodgrid.operators.matching import MATCHED_POSTS_SQL_CTE
 
 # Relative standard deviation of the post-id sketch: about 64k registers
 # (48 KB) per day, so a 2% error is four standard deviations.
@@ -60,3 +61,18 @@ def heavy_hitters(posts: DataFrame, support: float = 0.001) -> DataFrame:
     counts = occurrences.groupBy("keyword").agg(F.count("*").alias("count"))
     return counts.filter(F.col("count") > F.lit(support * total)).select(
         "keyword", F.col("count").cast("long"))
+
+
+# --- DuckDB statements of the exact answers --------------------------------------------
+
+_M = MATCHED_POSTS_SQL_CTE
+
+DISTINCT_DOMAINS_SQL = f"""WITH {_M}
+SELECT asset, CAST(__time AS DATE) AS day, count(DISTINCT domain) AS domains, count(*) AS exact_rows
+FROM m GROUP BY ALL"""
+
+HEAVY_HITTERS_SQL = """WITH k AS (
+  SELECT unnest(list_distinct(list_transform(list_filter(coalesce(top_keywords, []::VARCHAR[]),
+         lambda x: x IS NOT NULL), lambda x: lower(trim(x))))) AS keyword FROM posts
+), c AS (SELECT keyword, count(*) AS count FROM k GROUP BY 1)
+SELECT keyword, count FROM c WHERE count > 0.001 * (SELECT sum(count) FROM c)"""

@@ -210,3 +210,24 @@ def with_matched_assets(posts: DataFrame, catalog: DataFrame, cutoff: str = "all
     sets = tagged.groupBy("_row").agg(F.array_sort(F.collect_set("asset")).alias("assets"))
     return keyed.join(sets, "_row", "left").withColumn(
         "assets", F.coalesce("assets", F.array().cast("array<string>"))).drop("_row")
+
+
+# DuckDB statement of the matched (post row, asset) pairs: cut-off on both
+# branches, whole-string matching, assets without topic ids skipped.  Used as
+# the opening CTEs of the reference SQL of the reports built on matches.
+MATCHED_POSTS_SQL_CTE = """
+cat AS (
+  SELECT asset, price_token,
+         list_filter(topic_ids, lambda x: x IS NOT NULL) AS tids,
+         list_filter(coalesce(keywords, []::VARCHAR[]), lambda x: x IS NOT NULL) AS kws
+  FROM asset_catalog
+  WHERE len(list_filter(coalesce(topic_ids, []::VARCHAR[]), lambda x: x IS NOT NULL)) > 0
+), p AS (
+  SELECT row_number() OVER () AS rid, * FROM posts
+), m AS (
+  SELECT c.asset, p.*
+  FROM p, cat c
+  WHERE p.__time >= TIMESTAMP '2023-10-17 00:00:00'
+    AND (len(list_intersect(coalesce(p.topics, []::VARCHAR[]), c.tids)) > 0
+         OR len(list_intersect(coalesce(p.top_keywords, []::VARCHAR[]), c.kws)) > 0)
+)"""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from moodgrid.config import EMOTION_COLUMNS
+from moodgrid.config import EMOTION_COLUMNS, EMOTIONS
 from moodgrid.functions.scores import valid_score
 from moodgrid.functions.time import seconds_between
 
@@ -142,3 +142,56 @@ def column_quality(posts: DataFrame) -> DataFrame:
                                 pick("_n").alias("nulls"), pick("_e").alias("empties"),
                                 pick("_x").alias("nans"), out_of_range.alias("out_of_range")))
     return g.select(F.explode(F.array(*entries)).alias("x")).select("x.*")
+
+
+# --- DuckDB statements of what the reports return ------------------------------------
+
+LATE_ARRIVALS_SQL = """WITH d AS (
+  SELECT CAST(__time AS DATE) AS day,
+         (epoch_us(ingested_at) - epoch_us(__time)) / 1e6 AS delay FROM posts
+)
+SELECT day, count(*) AS rows, count(*) FILTER (WHERE delay > 3600) AS late_1h,
+       count(*) FILTER (WHERE delay > 86400) AS late_1d, count(*) FILTER (WHERE delay > 604800) AS late_7d,
+       count(*) FILTER (WHERE delay < 0) AS early, max(delay) AS max_delay_s,
+       quantile_cont(delay, 0.99) AS p99_delay_s
+FROM d GROUP BY 1"""
+
+REPEAT_DELIVERY_SQL = """WITH r AS (SELECT DISTINCT * FROM posts),
+g AS (SELECT domain, count(*) AS rows, count(DISTINCT post_id) AS posts FROM posts GROUP BY 1),
+d AS (SELECT domain, count(*) AS distinct_rows FROM r GROUP BY 1),
+s AS (
+  SELECT domain, count(*) AS rescored FROM (
+    SELECT domain, post_id FROM posts GROUP BY ALL HAVING count(DISTINCT sentiment) >= 2)
+  GROUP BY 1
+)
+SELECT g.domain, g.rows, g.posts, g.rows - d.distinct_rows AS exact_repeats, coalesce(s.rescored, 0) AS rescored
+FROM g JOIN d ON g.domain IS NOT DISTINCT FROM d.domain
+LEFT JOIN s ON g.domain IS NOT DISTINCT FROM s.domain"""
+
+DEDUPE_POSTS_SQL = """WITH o AS (
+  SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY ingested_at DESC,
+         (sentiment IS NOT NULL AND NOT isnan(sentiment)) DESC,
+         CASE WHEN isnan(sentiment) THEN NULL ELSE sentiment END DESC NULLS LAST, __time DESC) AS rn,
+         count(*) OVER (PARTITION BY post_id) AS copies
+  FROM posts
+), v AS (SELECT post_id, count(*) AS versions FROM (SELECT DISTINCT * FROM posts) GROUP BY 1)
+SELECT o.post_id, __time, ingested_at, domain, source_type,
+       CASE WHEN isnan(sentiment) THEN NULL ELSE sentiment END AS sentiment, copies, versions
+FROM o JOIN v USING (post_id) WHERE rn = 1"""
+
+VALIDATE_POSTS_SQL = f"""WITH r AS (
+  SELECT post_id, ingested_at, list_sort(list_filter([
+    CASE WHEN domain IS NULL OR trim(domain) = '' THEN 'domain_missing' END,
+    CASE WHEN domain IS NOT NULL AND domain <> lower(trim(domain)) THEN 'domain_not_clean' END,
+    CASE WHEN {" OR ".join(f"coalesce(isnan(emotion_{e}) OR emotion_{e} < 0 OR emotion_{e} > 1, false)" for e in EMOTIONS)}
+         THEN 'emotion_out_of_range' END,
+    CASE WHEN ({" + ".join(f"CAST(emotion_{e} IS NULL AS INTEGER)" for e in EMOTIONS)}) BETWEEN 1 AND 23
+         THEN 'emotions_partly_missing' END,
+    CASE WHEN __time > ingested_at THEN 'published_after_arrival' END,
+    CASE WHEN coalesce(isnan(sentiment) OR sentiment < -1 OR sentiment > 1, false) THEN 'sentiment_out_of_range' END,
+    CASE WHEN source_type IS NULL OR trim(source_type) = '' THEN 'source_type_missing' END,
+    CASE WHEN source_type IS NOT NULL AND source_type <> lower(trim(source_type)) THEN 'source_type_not_clean' END
+  ], lambda x: x IS NOT NULL)) AS reasons
+  FROM posts
+)
+SELECT * FROM r WHERE len(reasons) > 0"""

@@ -495,3 +495,31 @@ def return_direction_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def emotion_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Asset-days clustered by their emotion mix into recurring moods."""
     return ml.mood_clusters(ml.daily_emotion_mix(_matched(spark, folder, ["__time", *_EMO])))
+
+
+# DuckDB statement of the restatement: per (asset, bucket), posts in any
+# channel before and after the arrival cut; changed buckets only.
+LATE_DATA_RESTATEMENT_SQL = """WITH cat AS (
+  SELECT asset, list_filter(topic_ids, lambda x: x IS NOT NULL) AS tids,
+         list_filter(coalesce(keywords, []::VARCHAR[]), lambda x: x IS NOT NULL) AS kws
+  FROM asset_catalog
+  WHERE len(list_filter(coalesce(topic_ids, []::VARCHAR[]), lambda x: x IS NOT NULL)) > 0
+), ch AS (
+  SELECT p.*, EXISTS (SELECT 1 FROM channel_rules u WHERE
+      (u.rule_kind = 'domain' AND u.rule_value = p.domain) OR
+      (u.rule_kind = 'source_type' AND u.rule_value = p.source_type)) AS in_ch
+  FROM posts p
+), m AS (
+  SELECT c.asset, time_bucket(INTERVAL 15 MINUTE, p.__time) AS __time, p.ingested_at
+  FROM ch p, cat c
+  WHERE p.in_ch AND p.__time >= TIMESTAMP '2023-10-17 00:00:00'
+    AND (len(list_intersect(coalesce(p.topics, []::VARCHAR[]), c.tids)) > 0
+         OR len(list_intersect(coalesce(p.top_keywords, []::VARCHAR[]), c.kws)) > 0)
+), g AS (
+  SELECT asset, __time,
+         count(*) FILTER (WHERE ingested_at <= TIMESTAMP '2024-01-15 00:00:00') AS volume_before,
+         count(*) AS volume_after
+  FROM m GROUP BY ALL
+)
+SELECT asset, __time, volume_before, volume_after, volume_after - volume_before AS delta
+FROM g WHERE volume_after <> volume_before"""

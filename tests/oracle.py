@@ -1,5 +1,6 @@
 """Compare a Spark DataFrame with DuckDB SQL over the same Parquet tables."""
 
+import datetime
 import math
 import os
 
@@ -33,6 +34,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         return v.item()
     return v
