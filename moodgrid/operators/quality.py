@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from moodgrid.config import EMOTION_COLUMNS, EMOTIONS
 from moodgrid.functions.scores import valid_score
 from moodgrid.functions.time import seconds_between
+from moodgrid.operators import stats
 
 
 def current_versions(posts: DataFrame) -> DataFrame:
@@ -76,7 +77,8 @@ def split_valid_posts(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
 def late_arrivals(posts: DataFrame) -> DataFrame:
     """Per publication day: rows, how many arrived more than 1 hour, 1 day or
     7 days late, how many before publication, the largest delay and the
-    0.99 quantile of the delay (linear interpolation)."""
+    0.99 quantile of the delay (linear interpolation), found by histogram
+    refinement so that no day's delays are buffered together."""
     d = posts.select(F.to_date("__time").alias("day"),
                      seconds_between("__time", "ingested_at").alias("delay"))
     g = d.groupBy("day").agg(
@@ -85,11 +87,11 @@ def late_arrivals(posts: DataFrame) -> DataFrame:
         F.count_if(F.col("delay") > 86400).alias("late_1d"),
         F.count_if(F.col("delay") > 604800).alias("late_7d"),
         F.count_if(F.col("delay") < 0).alias("early"),
-        F.max("delay").alias("max_delay_s"),
-        F.percentile("delay", 0.99).alias("p99_delay_s"))
-    return g.select("day", *[F.col(c).cast("long") for c in
-                             ("rows", "late_1h", "late_1d", "late_7d", "early")],
-                    "max_delay_s", "p99_delay_s")
+        F.max("delay").alias("max_delay_s"))
+    p99 = stats.exact_quantile(d, ["day"], "delay", 0.99).withColumnRenamed("q", "p99_delay_s")
+    return g.join(p99, "day", "left").select(
+        "day", *[F.col(c).cast("long") for c in ("rows", "late_1h", "late_1d", "late_7d", "early")],
+        "max_delay_s", "p99_delay_s")
 
 
 def repeat_delivery_by_domain(posts: DataFrame) -> DataFrame:

@@ -57,3 +57,41 @@ def distribution(counts: DataFrame, keys: list[str], quantiles: tuple[float, ...
     sd = F.when(F.col("n") > 1, F.sqrt(F.col("_ss") / (F.col("n") - 1)))
     return g.select(*keys, F.col("n").cast("long").alias("n"), "mean", sd.alias("sd"), "min", "max",
                     F.col("zeros").cast("long").alias("zeros"), *qs)
+
+
+def _log_bin(v: Column, per_octave: int) -> Column:
+    """Monotone bin number of a value: sign times the position on a
+    logarithmic scale with `per_octave` bins per doubling."""
+    mag = F.floor(F.log2(F.abs(v) + 1) * per_octave)
+    return F.when(v < 0, -mag - 1).otherwise(mag).cast("long")
+
+
+def exact_quantile(df: DataFrame, keys: list[str], value: str, p: float,
+                   per_octave: int = 16) -> DataFrame:
+    """(keys..., q): the exact p-quantile of `value` per group, with linear
+    interpolation at position p x (n - 1), without buffering any group.
+
+    A first pass counts values per logarithmic bin; running counts over the
+    bins (a few hundred per group) locate the bins holding the two ranks
+    around the position; only the rows of those bins are then ranked.
+    """
+    v = df.select(*keys, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
+    v = v.withColumn("_bin", _log_bin(F.col("_v"), per_octave))
+    bins = v.groupBy(*keys, "_bin").agg(F.count("*").alias("_c"))
+    w = Window.partitionBy(*keys).orderBy("_bin")
+    bins = bins.select(*keys, "_bin", "_c",
+                       (F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_c")).alias("_lo"),
+                       F.sum("_c").over(Window.partitionBy(*keys)).alias("_n"))
+    pos = F.lit(p) * (F.col("_n") - 1)
+    targets = bins.select(*keys, "_bin", "_lo", F.floor(pos).alias("_i"), F.ceil(pos).alias("_j"),
+                          (pos - F.floor(pos)).alias("_f"), "_c")
+    targets = targets.filter(((F.col("_i") >= F.col("_lo")) & (F.col("_i") < F.col("_lo") + F.col("_c")))
+                             | ((F.col("_j") >= F.col("_lo")) & (F.col("_j") < F.col("_lo") + F.col("_c"))))
+    picked = v.join(targets.drop("_c"), [*keys, "_bin"])
+    rk = F.row_number().over(Window.partitionBy(*keys, "_bin").orderBy("_v")) - 1 + F.col("_lo")
+    ranked = picked.withColumn("_r", rk)
+    g = ranked.groupBy(*keys).agg(
+        F.max(F.when(F.col("_r") == F.col("_i"), F.col("_v"))).alias("_a"),
+        F.max(F.when(F.col("_r") == F.col("_j"), F.col("_v"))).alias("_b"),
+        F.first("_f").alias("_f"))
+    return g.select(*keys, (F.col("_a") + (F.col("_b") - F.col("_a")) * F.col("_f")).alias("q"))

@@ -54,6 +54,12 @@ def stored_raw(spark: SparkSession, folder: str) -> DataFrame:
     return build_raw_buckets(spark, folder)
 
 
+def raw_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw table as a plan over the posts (no store), for reports that
+    read it once."""
+    return raw_buckets(tables.scan_posts(spark, folder), tables.asset_catalog(spark, folder))
+
+
 def write_partitioned(df: DataFrame, path: str) -> DataFrame:
     """Write a per-asset table partitioned by asset, rows in time order, and
     read it back.  Range partitioning on (asset, __time) keeps a dominant
@@ -66,7 +72,7 @@ def write_partitioned(df: DataFrame, path: str) -> DataFrame:
 def feature_table(spark: SparkSession, folder: str, opts: FeatureOptions = CORRECTED,
                   raw: DataFrame | None = None) -> DataFrame:
     """The feature table of every asset, stored partitioned by asset."""
-    raw = stored_raw(spark, folder) if raw is None else raw
+    raw = raw_table(spark, folder) if raw is None else raw
     chans = load_channels(tables.channel_rules(spark, folder))
     feats = build_features(raw, chans, opts)
     return write_partitioned(feats, new_run_dir(spark, "features"))
@@ -92,20 +98,20 @@ def feature_column_families(spark: SparkSession, folder: str) -> DataFrame:
 def channel_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows and posts each channel takes, per asset, plus rows in none."""
     chans = load_channels(tables.channel_rules(spark, folder))
-    return channels.channel_row_counts(stored_raw(spark, folder), chans)
+    return channels.channel_row_counts(raw_table(spark, folder), chans)
 
 
 def fanout_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """Buckets where joining channel slices on time would multiply values."""
     chans = load_channels(tables.channel_rules(spark, folder))
-    return channels.fanout_factors(stored_raw(spark, folder), chans)
+    return channels.fanout_factors(raw_table(spark, folder), chans)
 
 
 def posts_outside_channels(spark: SparkSession, folder: str) -> DataFrame:
     """Per asset and day, matched posts that fall in no channel, and posts
     counted in more than one."""
     chans = load_channels(tables.channel_rules(spark, folder))
-    raw = stored_raw(spark, folder)
+    raw = raw_table(spark, folder)
     n_ch = F.size(channels.channel_memberships(chans))
     return raw.groupBy("asset", F.to_date("__time").alias("day")).agg(
         F.sum("volume").alias("all_posts"),
@@ -523,3 +529,12 @@ LATE_DATA_RESTATEMENT_SQL = """WITH cat AS (
 )
 SELECT asset, __time, volume_before, volume_after, volume_after - volume_before AS delta
 FROM g WHERE volume_after <> volume_before"""
+
+
+def features_from_stored_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature table built from stored raw aggregates (times read as
+    UTC, failing rows quarantined), emotion means included, so stored
+    fetches can be used without re-reading posts."""
+    rows, _ = stored.parse_stored(tables.fetched_buckets(spark, folder))
+    feats = build_features(rows, _channels(spark, folder))
+    return write_partitioned(feats, new_run_dir(spark, "stored_features"))
