@@ -24,9 +24,12 @@ def current_versions(posts: DataFrame) -> DataFrame:
     task.
     """
     s = valid_score("sentiment")
-    order = F.struct(F.col("ingested_at"), s.isNotNull().alias("_has"),
-                     F.coalesce(s, F.lit(float("-inf"))).alias("_s"), F.col("__time"))
     row = F.struct(*[F.col(c) for c in posts.columns])
+    # Remaining ties go to the greatest domain, then source type, then the
+    # whole row, so the choice never depends on task order.
+    order = F.struct(F.col("ingested_at"), s.isNotNull().alias("_has"),
+                     F.coalesce(s, F.lit(float("-inf"))).alias("_s"), F.col("__time"),
+                     F.col("domain"), F.col("source_type"), row.alias("_row"))
     g = posts.groupBy("post_id").agg(
         F.max_by(row, order).alias("_row"), F.count("*").alias("copies"),
         F.count_distinct(row).alias("versions"))
@@ -173,7 +176,8 @@ LEFT JOIN s ON g.domain IS NOT DISTINCT FROM s.domain"""
 DEDUPE_POSTS_SQL = """WITH o AS (
   SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY ingested_at DESC,
          (sentiment IS NOT NULL AND NOT isnan(sentiment)) DESC,
-         CASE WHEN isnan(sentiment) THEN NULL ELSE sentiment END DESC NULLS LAST, __time DESC) AS rn,
+         CASE WHEN isnan(sentiment) THEN NULL ELSE sentiment END DESC NULLS LAST, __time DESC,
+         domain DESC NULLS LAST, source_type DESC NULLS LAST) AS rn,
          count(*) OVER (PARTITION BY post_id) AS copies
   FROM posts
 ), v AS (SELECT post_id, count(*) AS versions FROM (SELECT DISTINCT * FROM posts) GROUP BY 1)
