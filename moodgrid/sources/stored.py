@@ -86,6 +86,11 @@ def reconcile(response_rows: DataFrame, stored_rows: DataFrame) -> DataFrame:
     return out.filter(F.col("status").isNotNull())
 
 
+# Text values keep their blanks: domains padded with a space are distinct
+# groups and must survive the round trip.
+_CSV_TEXT = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def read_asset_csvs(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Raw CSV files written per asset, read with a declared schema in one
     scan; the asset comes from the `asset=` partition folder.  A missing
@@ -93,7 +98,7 @@ def read_asset_csvs(spark: SparkSession, folder: str, schema: T.StructType) -> D
     fields = [f for f in schema.fields if f.name != "asset"]
     full = T.StructType(fields + [T.StructField("asset", T.StringType())])
     try:
-        df = (spark.read.schema(full).option("header", True).option("enforceSchema", False)
+        df = (spark.read.schema(full).options(**_CSV_TEXT).option("enforceSchema", False)
               .option("pathGlobFilter", "*.csv").csv(folder))
     except AnalysisException:
         return spark.createDataFrame([], schema)
@@ -105,4 +110,23 @@ def write_asset_csvs(df: DataFrame, folder: str) -> None:
     present in `df`."""
     (df.repartitionByRange("asset", "__time").sortWithinPartitions("asset", "__time")
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .option("header", True).partitionBy("asset").csv(folder))
+       .options(**_CSV_TEXT).partitionBy("asset").csv(folder))
+
+
+def asset_from_path(col: str = "_metadata.file_name") -> F.Column:
+    """The asset named by a flat `<asset>.csv` file."""
+    return F.regexp_extract(F.col(col), r"^(.*)\.csv$", 1)
+
+
+def read_flat_asset_csvs(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Raw CSV files stored flat as `<asset>.csv` (the original layout), read
+    in one scan with a declared schema; the asset comes from the file name
+    and is kept as text.  A missing folder yields no rows."""
+    fields = [f for f in schema.fields if f.name != "asset"]
+    try:
+        df = (spark.read.schema(T.StructType(fields)).options(**_CSV_TEXT)
+              .option("enforceSchema", False).option("pathGlobFilter", "*.csv").csv(folder))
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    df = df.withColumn("asset", asset_from_path())
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
