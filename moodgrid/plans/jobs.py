@@ -61,10 +61,11 @@ def raw_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str) -> DataFrame:
-    """Write a per-asset table partitioned by asset, rows in time order, and
-    read it back.  Range partitioning on (asset, __time) keeps a dominant
-    asset from landing in one task."""
-    (df.repartitionByRange("asset", "__time").sortWithinPartitions("asset", "__time")
+    """Write a dense per-asset table (one row per asset and bucket)
+    partitioned by asset, rows in time order, and read it back.  Every
+    asset's row count follows the time span, not its post volume, so hashing
+    on the asset spreads evenly and each asset lands in one file."""
+    (df.repartition("asset").sortWithinPartitions("asset", "__time")
        .write.mode("overwrite").partitionBy("asset").parquet(path))
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
