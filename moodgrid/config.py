@@ -68,6 +68,6 @@ class FeatureOptions:
 
 
 # Bit-for-bit behaviour of the original pipeline.
-REFERENCE = FeatureOptions(fanout=True, total="channels", means="sum", gaps="zero")
+ORIGINAL = FeatureOptions(fanout=True, total="channels", means="sum", gaps="zero")
 # Values that mean what their names say; the default.
 CORRECTED = FeatureOptions(fanout=False, total="posts", means="weighted", gaps="zero")

@@ -214,7 +214,7 @@ def with_matched_assets(posts: DataFrame, catalog: DataFrame, cutoff: str = "all
 
 # DuckDB statement of the matched (post row, asset) pairs: cut-off on both
 # branches, whole-string matching, assets without topic ids skipped.  Used as
-# the opening CTEs of the reference SQL of the reports built on matches.
+# the opening CTEs of the DuckDB statements of the reports built on matches.
 MATCHED_POSTS_SQL_CTE = """
 cat AS (
   SELECT asset, price_token,

@@ -63,6 +63,7 @@ def test_selection_of_keyword_asset(spark):
     cat = spark.createDataFrame(
         [("tsla", ["3504", "3369"], ["tesla", "$tsla"], None), ("wif", None, ["wif"], None)],
         "asset string, topic_ids array<string>, keywords array<string>, price_token string")
+    # Catalog entries and posts made up for the test.
     cut = dt.datetime(2023, 10, 17)
     after, before = dt.datetime(2023, 11, 1), dt.datetime(2023, 10, 1)
     posts = _posts(spark, [
