@@ -201,3 +201,31 @@ VALIDATE_POSTS_SQL = f"""WITH r AS (
   FROM posts
 )
 SELECT * FROM r WHERE len(reasons) > 0"""
+
+
+def _column_quality_sql() -> str:
+    from moodgrid.sources.tables import POSTS_SCHEMA
+    parts = []
+    for f in POSTS_SCHEMA.fields:
+        c = f.name
+        if isinstance(f.dataType, T.StringType):
+            empt = f"count(*) FILTER (WHERE trim({c}) = '')"
+        elif isinstance(f.dataType, T.ArrayType):
+            empt = f"count(*) FILTER (WHERE len({c}) = 0)"
+        else:
+            empt = "0"
+        nans = f"count(*) FILTER (WHERE isnan({c}))" if isinstance(f.dataType, T.DoubleType) else "0"
+        if c == "sentiment":
+            oor = f"count(*) FILTER (WHERE NOT isnan({c}) AND ({c} < -1 OR {c} > 1))"
+        elif c.startswith("emotion_"):
+            oor = f"count(*) FILTER (WHERE NOT isnan({c}) AND ({c} < 0 OR {c} > 1))"
+        else:
+            oor = "CAST(NULL AS BIGINT)"
+        parts.append(f"SELECT '{c}' AS \"column\", count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+                     f"CAST({empt} AS BIGINT) AS empties, CAST({nans} AS BIGINT) AS nans, "
+                     f"CAST({oor} AS BIGINT) AS out_of_range FROM posts")
+    return "\nUNION ALL\n".join(parts)
+
+
+# DuckDB statement of the per-column completeness and validity counts.
+COLUMN_QUALITY_SQL = _column_quality_sql()

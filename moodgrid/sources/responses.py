@@ -93,3 +93,35 @@ def fetch_audit(responses: DataFrame) -> DataFrame:
         F.max(F.when(ok, F.col("fetched_at"))).alias("last_success"))
     return g.select("asset", *[F.col(c).cast("long") for c in ("responses", "failed", "empty", "records")],
                     "last_success")
+
+
+# --- DuckDB statements of what the loaders return -------------------------------------
+
+def _field_sql(c: str) -> str:
+    if c == "__time":
+        return "CAST(rec->>'__time' AS TIMESTAMP) AS __time"
+    if c == "volume":
+        return "TRY_CAST(rec->>'volume' AS BIGINT) AS volume"
+    if c in ("domain", "source_type"):
+        return f"rec->>'{c}' AS {c}"
+    return f"TRY_CAST(rec->>'{c}' AS DOUBLE) AS {c}"
+
+
+LOAD_RESPONSES_SQL = f"""WITH ok AS (
+  SELECT response_id, asset, body FROM fetch_responses
+  WHERE status = 200 AND json_valid(body) AND json_type(body, '$.data') = 'ARRAY'
+    AND json_type(body, '$.columns') = 'ARRAY'
+), r AS (
+  SELECT response_id, asset, unnest(from_json(json_extract(body, '$.data'), '["JSON"]')) AS rec FROM ok
+)
+SELECT response_id, asset, {", ".join(_field_sql(c) for c in RAW_RECORD_COLUMNS)}
+FROM r WHERE {" AND ".join(f"json_exists(rec, '$.{c}')" for c in RAW_RECORD_COLUMNS)}"""
+
+FETCH_AUDIT_SQL = """SELECT asset, count(*) AS responses,
+  count(*) FILTER (WHERE status <> 200 OR NOT json_valid(body)) AS failed,
+  count(*) FILTER (WHERE status = 200 AND json_valid(body)
+                   AND json_array_length(json_extract(body, '$.data')) = 0) AS empty,
+  CAST(coalesce(sum(json_array_length(json_extract(body, '$.data')))
+       FILTER (WHERE status = 200 AND json_valid(body)), 0) AS BIGINT) AS records,
+  max(fetched_at) FILTER (WHERE status = 200) AS last_success
+FROM fetch_responses GROUP BY asset"""
