@@ -130,3 +130,71 @@ def read_flat_asset_csvs(spark: SparkSession, folder: str, schema: T.StructType)
         return spark.createDataFrame([], schema)
     df = df.withColumn("asset", asset_from_path())
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
+# --- DuckDB statements of what the stored-table jobs return ------------------------------
+
+_PARSED_CTE = r"""t AS (
+  SELECT *, regexp_extract(__time,
+      '^\s*(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?\s*$',
+      ['y', 'mo', 'd', 'h', 'mi', 's', 'fr', 'z']) AS p
+  FROM fetched_buckets
+), u AS (
+  SELECT *,
+    CASE WHEN p.y <> '' AND TRY_CAST(p.h AS INTEGER) < 24 AND TRY_CAST(p.s AS INTEGER) < 60 THEN
+      try_strptime(p.y || '-' || p.mo || '-' || p.d || ' ' || p.h || ':' || p.mi || ':' || p.s,
+                   '%Y-%m-%d %H:%M:%S')
+      + to_microseconds(CASE WHEN p.fr = '' THEN 0
+                             ELSE TRY_CAST(substr(rpad(substr(p.fr, 2), 6, '0'), 1, 6) AS BIGINT) END)
+      - to_minutes(CASE WHEN p.z IN ('', 'Z') THEN 0
+                        ELSE (CASE WHEN substr(p.z, 1, 1) = '-' THEN -1 ELSE 1 END)
+                             * (TRY_CAST(substr(replace(p.z, ':', ''), 2, 2) AS INTEGER) * 60
+                                + TRY_CAST(substr(replace(p.z, ':', ''), 4, 2) AS INTEGER)) END)
+    END AS t
+  FROM t
+), v AS (
+  SELECT *, CASE WHEN t IS NULL THEN 'bad_time'
+                 WHEN epoch_us(t) % 900000000 <> 0 THEN 'off_grid'
+                 WHEN volume IS NULL OR volume <= 0 THEN 'bad_volume' END AS reason
+  FROM u
+)"""
+
+PARSED_STORED_SQL = (f"WITH {_PARSED_CTE}\nSELECT CAST(asset AS VARCHAR) AS asset, CAST(t AS TIMESTAMP) AS __time, "
+                     "volume, domain, source_type, CASE WHEN isnan(sentiment) THEN NULL ELSE sentiment END AS sentiment, "
+                     + ", ".join(f"avg_emotion_{e}" for e in EMOTIONS) + ", "
+                     + ", ".join(f"sum_emotion_{e}" for e in EMOTIONS)
+                     + " FROM v WHERE reason IS NULL")
+
+STORED_CONSISTENCY_SQL = (
+    f"WITH p AS ({PARSED_STORED_SQL})\n"
+    "SELECT asset, __time, domain, source_type, 'sum_mean_mismatch' AS problem FROM p WHERE "
+    + " OR ".join(f"coalesce(avg_emotion_{e} IS NOT NULL AND abs(avg_emotion_{e} * volume - sum_emotion_{e}) > 0.01, false)"
+                  for e in EMOTIONS)
+    + "\nUNION ALL\nSELECT asset, __time, domain, source_type, 'conflicting_copies' FROM "
+      "(SELECT DISTINCT * FROM p) GROUP BY asset, __time, domain, source_type HAVING count(*) > 1")
+
+
+def _reconcile_sql() -> str:
+    from moodgrid.sources.responses import LOAD_RESPONSES_SQL
+    return f"""WITH a AS (
+  SELECT asset, __time, domain, source_type, sum(volume) AS response_volume
+  FROM ({LOAD_RESPONSES_SQL}) GROUP BY ALL
+), b AS (
+  SELECT asset, __time, domain, source_type, sum(volume) AS stored_volume
+  FROM ({PARSED_STORED_SQL}) GROUP BY ALL
+), j AS (
+  SELECT coalesce(a.asset, b.asset) AS asset, coalesce(a.__time, b.__time) AS __time,
+         CASE WHEN a.asset IS NULL THEN b.domain ELSE a.domain END AS domain,
+         CASE WHEN a.asset IS NULL THEN b.source_type ELSE a.source_type END AS source_type,
+         CAST(response_volume AS BIGINT) AS response_volume, CAST(stored_volume AS BIGINT) AS stored_volume,
+         CASE WHEN b.asset IS NULL THEN 'only_responses' WHEN a.asset IS NULL THEN 'only_stored'
+              WHEN response_volume IS DISTINCT FROM stored_volume THEN 'volume_differs' END AS status
+  FROM a FULL OUTER JOIN b ON a.asset = b.asset AND a.__time = b.__time
+    AND a.domain IS NOT DISTINCT FROM b.domain AND a.source_type IS NOT DISTINCT FROM b.source_type
+)
+SELECT * FROM j WHERE status IS NOT NULL"""
+
+
+# DuckDB statement of the groups that differ between saved responses and the
+# stored table.
+RECONCILE_SQL = _reconcile_sql()
