@@ -469,3 +469,66 @@ SELECT asset, CAST(__time AS DATE) AS day, count(*) AS posts,
          CASE {" ".join(f"WHEN coalesce(sum(emotion_{e}), 0) = greatest({', '.join(f'coalesce(sum(emotion_{x}), 0)' for x in EMOTIONS)}) THEN '{e}'" for e in EMOTIONS)} END
        END AS dominant_emotion
 FROM m GROUP BY ALL"""
+
+_GREATEST = "greatest(" + ", ".join(f"emotion_{e}" for e in EMOTIONS) + ")"
+_DOMINANT_ROW = ("CASE WHEN " + _GREATEST + " > 0 THEN CASE "
+                 + " ".join(f"WHEN emotion_{e} = {_GREATEST} THEN '{e}'" for e in EMOTIONS) + " END END")
+
+DOMINANT_EMOTION_SQL = f"""WITH {_M}, d AS (
+  SELECT asset, CAST(__time AS DATE) AS day, {_DOMINANT_ROW} AS emotion FROM m
+), g AS (SELECT asset, day, emotion, count(*) AS posts FROM d GROUP BY ALL)
+SELECT asset, day, emotion, posts, posts / sum(posts) OVER (PARTITION BY asset, day) AS share
+FROM g QUALIFY emotion IS NOT NULL"""
+
+_CHANNEL_OF_ROW = """chans AS (SELECT channel, min(position) AS position FROM channel_rules GROUP BY 1),
+mc AS (
+  SELECT m.*, c.channel FROM m JOIN chans c ON EXISTS (
+    SELECT 1 FROM channel_rules u WHERE u.channel = c.channel AND (
+      (u.rule_kind = 'domain' AND u.rule_value = m.domain) OR
+      (u.rule_kind = 'source_type' AND u.rule_value = m.source_type)))
+)"""
+
+EMOTION_BY_CHANNEL_SQL = f"""WITH {_M}, {_CHANNEL_OF_ROW}, x AS (
+  SELECT * FROM mc UNION ALL SELECT m.*, 'all' FROM m
+)
+""" + "\nUNION ALL\n".join(
+    f"SELECT asset, channel, '{e}' AS emotion, count(*) AS rows, "
+    f"avg(CASE WHEN isnan(emotion_{e}) THEN NULL ELSE emotion_{e} END) AS mean_score FROM x GROUP BY asset, channel"
+    for e in EMOTIONS)
+
+CHANNEL_SHARE_SQL = f"""WITH {_M}, {_CHANNEL_OF_ROW},
+days AS (SELECT asset, CAST(__time AS DATE) AS day, count(*) AS n FROM m GROUP BY ALL),
+grid AS (SELECT d.asset, d.day, d.n, c.channel FROM days d, (SELECT channel FROM chans UNION ALL SELECT 'none') c),
+hit AS (
+  SELECT asset, CAST(__time AS DATE) AS day, channel, count(*) AS posts FROM mc GROUP BY ALL
+  UNION ALL
+  SELECT asset, CAST(__time AS DATE), 'none', count(*) FROM m
+  WHERE NOT EXISTS (SELECT 1 FROM channel_rules u WHERE (u.rule_kind = 'domain' AND u.rule_value = m.domain)
+                    OR (u.rule_kind = 'source_type' AND u.rule_value = m.source_type))
+  GROUP BY ALL
+)
+SELECT g.asset, g.day, g.channel, coalesce(h.posts, 0) AS posts, coalesce(h.posts, 0) / g.n AS share
+FROM grid g LEFT JOIN hit h USING (asset, day, channel)"""
+
+DOMAIN_CANDIDATES_SQL = f"""WITH {_M}, o AS (
+  SELECT * FROM m WHERE domain IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM channel_rules u WHERE (u.rule_kind = 'domain' AND u.rule_value = m.domain)
+      OR (u.rule_kind = 'source_type' AND u.rule_value = m.source_type))
+)
+SELECT domain, count(*) AS posts, count(DISTINCT asset) AS assets,
+       count(*) FILTER (WHERE source_type = 'news') / count(*) AS news_share
+FROM o GROUP BY domain HAVING count(*) >= 100"""
+
+VOLUME_SPIKES_SQL = f"""WITH {_M}, b AS (
+  SELECT asset, time_bucket(INTERVAL 15 MINUTE, __time) AS t, count(*) AS v FROM m GROUP BY ALL
+), span AS (SELECT asset, min(t) AS lo, max(t) AS hi FROM b GROUP BY 1),
+g AS (SELECT asset, unnest(generate_series(lo, hi, INTERVAL 15 MINUTE)) AS t FROM span),
+d AS (SELECT g.asset, g.t, coalesce(b.v, 0) AS v FROM g LEFT JOIN b USING (asset, t)),
+w AS (
+  SELECT asset, t, v, row_number() OVER o AS i,
+         avg(v) OVER (o ROWS BETWEEN 672 PRECEDING AND 1 PRECEDING) AS baseline_mean,
+         stddev_samp(v) OVER (o ROWS BETWEEN 672 PRECEDING AND 1 PRECEDING) AS baseline_sd
+  FROM d WINDOW o AS (PARTITION BY asset ORDER BY t)
+)
+SELECT asset, t AS __time, v AS volume, baseline_mean, baseline_sd, (v - baseline_mean) / baseline_sd AS z
+FROM w WHERE i > 96 AND baseline_sd > 0 AND (v - baseline_mean) / baseline_sd > 3"""
