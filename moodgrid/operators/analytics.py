@@ -532,3 +532,33 @@ w AS (
 )
 SELECT asset, t AS __time, v AS volume, baseline_mean, baseline_sd, (v - baseline_mean) / baseline_sd AS z
 FROM w WHERE i > 96 AND baseline_sd > 0 AND (v - baseline_mean) / baseline_sd > 3"""
+
+RISING_KEYWORDS_SQL = """WITH k AS (
+  SELECT CAST(date_trunc('week', __time) AS DATE) AS week_start,
+         unnest(list_distinct(list_transform(list_filter(coalesce(top_keywords, []::VARCHAR[]),
+                lambda x: x IS NOT NULL), lambda x: lower(trim(x))))) AS keyword
+  FROM posts
+), w AS (SELECT week_start, keyword, count(*) AS posts FROM k GROUP BY ALL),
+c AS (
+  SELECT w.week_start, w.keyword, w.posts, coalesce(p.posts, 0) AS prev_posts
+  FROM w LEFT JOIN w p ON p.keyword = w.keyword AND p.week_start = w.week_start - 7
+  WHERE w.posts >= 20
+    AND w.week_start > (SELECT CAST(min(date_trunc('week', __time)) AS DATE) FROM posts)
+)
+SELECT week_start, CAST(rank AS INTEGER) AS rank, keyword, posts, prev_posts, posts - prev_posts AS growth
+FROM (SELECT *, row_number() OVER (PARTITION BY week_start ORDER BY posts - prev_posts DESC, keyword) AS rank
+      FROM c)
+WHERE rank <= 10"""
+
+COMPONENTS_SQL = """WITH RECURSIVE pairs AS (
+  SELECT asset_a, asset_b FROM (""" + COOCCURRENCE_SQL + """) WHERE posts >= 50
+), e AS (SELECT asset_a AS a, asset_b AS b FROM pairs UNION ALL SELECT asset_b, asset_a FROM pairs),
+v AS (
+  SELECT asset FROM asset_catalog
+  WHERE len(list_filter(coalesce(topic_ids, []::VARCHAR[]), lambda x: x IS NOT NULL)) > 0
+), reach(asset, other) AS (
+  SELECT asset, asset FROM v
+  UNION
+  SELECT r.asset, e.b FROM reach r JOIN e ON e.a = r.other
+), comp AS (SELECT asset, min(other) AS component FROM reach GROUP BY asset)
+SELECT asset, component, count(*) OVER (PARTITION BY component) AS size FROM comp"""
