@@ -118,3 +118,13 @@ def test_volume_spikes_against_brute_force(spark):
     assert set(got) == set(expect)
     for k in got:
         assert got[k] == pytest.approx(expect[k], rel=1e-9)
+
+
+def test_preview_and_time_order(spark):
+    from moodgrid.operators.timeseries import order_by_time, preview
+    rows = [("a", dt.datetime(2024, 1, 1, 0, 15 * i)) for i in (3, 1, 2, 0)] + [("b", dt.datetime(2024, 1, 2))]
+    df = spark.createDataFrame(rows, "asset string, __time timestamp_ntz")
+    first_two = {(r.asset, r["__time"].minute) for r in preview(df, 2).collect()}
+    assert first_two == {("a", 0), ("a", 15), ("b", 0)}
+    ordered = [r["__time"] for r in order_by_time(df).collect() if r.asset == "a"]
+    assert ordered == sorted(ordered)
