@@ -204,12 +204,22 @@ def with_matched_assets(posts: DataFrame, catalog: DataFrame, cutoff: str = "all
     if lookup is not None:
         return posts.withColumn(
             "assets", F.when(in_time, assets_of_row(lookup)).otherwise(F.array().cast("array<string>")))
+    # Large catalogs: one lineage from the scan, so each row id is generated
+    # once.  Every row explodes into its elements plus a marker that matches
+    # nothing (so unmatched rows survive), the elements are left-joined to the
+    # catalog, and the rows are regrouped by their id.
     keyed = posts.withColumn("_row", F.monotonically_increasing_id())
-    tagged = tag_assets(keyed.select("_row", "__time", "topics", "top_keywords"), catalog,
-                        cutoff="none" if cutoff == "none" else "all", since=since)
-    sets = tagged.groupBy("_row").agg(F.array_sort(F.collect_set("asset")).alias("assets"))
-    return keyed.join(sets, "_row", "left").withColumn(
-        "assets", F.coalesce("assets", F.array().cast("array<string>"))).drop("_row")
+    topics = F.array_distinct(_nonnull("topics"))
+    elems = F.concat(F.array(F.lit(None).cast("string")), topics,
+                     F.array_distinct(_nonnull("top_keywords")))
+    exploded = keyed.select("*", F.size(topics).alias("_nt"), F.posexplode(elems).alias("_pos", "_element"))
+    exploded = exploded.withColumn(
+        "_kind", F.when(F.col("_pos") == 0, "-").when(F.col("_pos") <= F.col("_nt"), "t").otherwise("k"))
+    cat = catalog_elements(catalog).select("_kind", "_element", "asset")
+    joined = exploded.join(cat, ["_kind", "_element"], "left")
+    hit = F.when(in_time, F.col("asset"))
+    firsts = [F.first(c).alias(c) for c in posts.columns]
+    return joined.groupBy("_row").agg(*firsts, F.array_sort(F.collect_set(hit)).alias("assets")).drop("_row")
 
 
 # DuckDB statement of the matched (post row, asset) pairs: cut-off on both
