@@ -1,10 +1,11 @@
-"""Connected components of the asset co-mention graph.
+"""Connected components of an undirected graph, for graphs of any size.
 
-Vertices are catalogued assets, so the graph is catalog-sized.  Components
-are found by label propagation with DataFrames: every asset starts with its
-own name as label and repeatedly takes the smallest label among itself and
-its neighbours, until no label changes; the final label is the smallest asset
-name of the component.  Lineage is cut every few rounds.
+Edges are rewired in rounds until every component is a star around its
+smallest vertex.  A round has two steps: each vertex links its larger
+neighbours to the smallest vertex it knows, then its smaller neighbours and
+itself to the smallest of them.  Both are a grouped minimum joined back to the
+edges, so no task ever holds all neighbours of a vertex.  The number of rounds
+grows with the logarithm of the longest chain, and nothing limits it.
 """
 
 from __future__ import annotations
@@ -15,23 +16,28 @@ from pyspark.sql import functions as F
 from moodgrid.session import cut_lineage
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """(asset, component, size) for `vertices` (asset) and undirected
-    `edges` (asset_a, asset_b)."""
-    both = (edges.select(F.col("asset_a").alias("src"), F.col("asset_b").alias("dst"))
-            .unionByName(edges.select(F.col("asset_b").alias("src"), F.col("asset_a").alias("dst"))))
-    labels = vertices.select("asset", F.col("asset").alias("label"))
-    for i in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("asset", "dst"), "dst").groupBy("src").agg(
-            F.min("label").alias("offer"))
-        new = labels.join(offers.withColumnRenamed("src", "asset"), "asset", "left").select(
-            "asset", F.least("label", F.coalesce("offer", "label")).alias("label"))
-        if i % 4 == 3:
-            new = cut_lineage(new)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "asset").filter(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if not changed:
-            break
-    sizes = labels.groupBy("label").agg(F.count("*").cast("long").alias("size"))
-    return labels.join(sizes, "label").select("asset", F.col("label").alias("component"), "size")
+def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """(vertex, component) for every vertex with an edge to another one.
+
+    The component is its smallest vertex.  Edges with a null end and edges of
+    a vertex to itself connect nothing.
+    """
+    links = cut_lineage(edges.filter(F.col(a) != F.col(b))
+                        .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
+    state = None
+    while (now := _fingerprint(links)) != state:
+        state = now
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        low = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
+        large = both.filter("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(least, "u").filter("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = cut_lineage(small.unionByName(least.withColumnRenamed("m", "v")).distinct())
+    return links.select(F.col("u").alias("vertex"), F.col("v").alias("component")).unionByName(
+        links.select(F.col("v").alias("vertex"), F.col("v").alias("component")).distinct())
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Equal for equal sets of links."""
+    hashed = F.xxhash64("u", "v")
+    return tuple(links.agg(F.count("*"), F.bit_xor(hashed), F.sum(F.shiftright(hashed, 8))).first())

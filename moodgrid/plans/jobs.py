@@ -483,7 +483,11 @@ def asset_cooccurrence_components(spark: SparkSession, folder: str, min_posts: i
     """Clusters of assets linked, transitively, by frequent co-mention."""
     pairs = asset_cooccurrence(spark, folder).filter(F.col("posts") >= min_posts)
     vertices = matching.eligible_assets(tables.asset_catalog(spark, folder)).select("asset")
-    return graph.connected_components(vertices, pairs)
+    groups = graph.connected_components(pairs, "asset_a", "asset_b")
+    labelled = vertices.join(groups, F.col("asset") == F.col("vertex"), "left").select(
+        "asset", F.coalesce("component", "asset").alias("component"))
+    sizes = labelled.groupBy("component").agg(F.count("*").cast("bigint").alias("size"))
+    return labelled.join(sizes, "component").select("asset", "component", "size")
 
 
 def return_direction_classifier(spark: SparkSession, folder: str) -> DataFrame:
