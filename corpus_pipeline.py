@@ -21,14 +21,16 @@ from moodgrid.llm.pieces import encode_pieces
 from moodgrid.llm.pseudonyms import pseudonymise
 from moodgrid.llm.queries import piece_model, pseudonym_key, table
 from moodgrid.llm.simhash import near_duplicates
+from moodgrid.llm.texts import free_name
 from moodgrid.session import new_run_dir
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a known language; texts without letters (null and empty
     ones too) and those of no clear language go."""
-    found = identify_language(docs, address="source", out="_found")
-    return found.filter("_found.accepted").select(*docs.columns)
+    out = free_name(docs, "found")
+    found = identify_language(docs, address="source", out=out)
+    return found.filter(F.col(out)["accepted"]).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,13 +44,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth are benchmark passages."""
-    found = mark_contamination(docs, table(spark, sf_dir, "benchmark"), out="_found")
-    return found.filter("not _found.contaminated").select(*docs.columns)
+    out = free_name(docs, "found")
+    found = mark_contamination(docs, table(spark, sf_dir, "benchmark"), out=out)
+    return found.filter(~F.col(out)["contaminated"]).select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with pseudonyms for personal data; n_chars follows the text."""
-    found = pseudonymise(docs, pseudonym_key(spark), out="_found").withColumn("text", F.col("_found.text"))
+    out = free_name(docs, "found")
+    found = pseudonymise(docs, pseudonym_key(spark), out=out).withColumn("text", F.col(out)["text"])
     if "n_chars" in docs.columns:
         found = found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return found.select(*docs.columns)
@@ -56,8 +60,9 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with what names it."""
-    found = encode_pieces(docs, piece_model(), out="_found")
-    return found.select("doc_id", "lang", "source", "_found.n_tokens", "_found.ids", "_found.decoded_sha256")
+    out = free_name(docs, "found")
+    found = encode_pieces(docs, piece_model(), out=out)
+    return found.select("doc_id", "lang", "source", f"{out}.n_tokens", f"{out}.ids", f"{out}.decoded_sha256")
 
 
 STAGES = [

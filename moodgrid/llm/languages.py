@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodgrid.llm.texts import byte_blocks
+from moodgrid.llm.texts import byte_blocks, free_name
 from moodgrid.session import new_run_dir
 
 SLOTS = 1 << 16
@@ -157,6 +157,8 @@ def identify_language(docs: DataFrame, text: str = "text", declared: str | None
 
     hosts = _stored(_host_priors(docs.select(host.alias("_host"), model.evidence(F.col(text), trigrams).alias("e")),
                                  len(names), host_weight), "host-priors")
+    host_name, prior = free_name(docs, "_host"), free_name(docs, "_prior")
+    hosts = hosts.select(F.col("_host").alias(host_name), F.col("_prior").alias(prior))
     flat = F.array(*[F.lit(1.0 / len(names))] * len(names))
     trusted = lambda name, trust: F.when(name.isin(names), F.array(*[
         F.when(name == n, trust).otherwise((1 - trust) / max(1, len(names) - 1)) for n in names])).otherwise(flat)
@@ -165,9 +167,9 @@ def identify_language(docs: DataFrame, text: str = "text", declared: str | None
                   host.alias("host"), model.evidence(F.col(text), trigrams).alias("text"),
                   trusted(tag, declared_trust).alias("declared"),
                   trusted(suffixes[suffix_of(host)], suffix_trust).alias("suffix")))
-              .join(hosts, F.col(out)["host"] == hosts["_host"], "left"))
+              .join(hosts, F.col(out)["host"] == hosts[host_name], "left"))
     parts = F.arrays_zip(F.col(out)["text"].alias("t"), F.col(out)["declared"].alias("d"),
-                         F.col(out)["suffix"].alias("s"), F.coalesce("_prior", flat).alias("p"))
+                         F.col(out)["suffix"].alias("s"), F.coalesce(prior, flat).alias("p"))
     logs = F.transform(parts, lambda x: x["t"] + F.log(x["d"]) + F.log(x["s"]) + F.log(x["p"]))
     result = F.transform(F.array(logs), lambda v: F.struct(
         F.element_at(F.array(*map(F.lit, names)), F.array_position(v, F.array_max(v)).cast("int")).alias("language"),

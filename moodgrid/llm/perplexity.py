@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodgrid.llm.texts import byte_blocks
+from moodgrid.llm.texts import byte_blocks, free_name
 from moodgrid.session import new_run_dir
 
 ORDER = 4
@@ -171,11 +171,13 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, text: str = "text", do
     bits = F.col("bits")
     limit = F.percentile_approx(bits, quantile, 10_000)
     everywhere = per_text.agg(limit).first()[0] or float(BITS)
-    limits = _stored(per_text.filter("_language is not null").groupBy("_language").agg(
-        limit.alias("_limit"), F.count("*").alias("_n")).filter(F.col("_n") >= min_trusted).drop("_n"), "limits")
+    name, highest = free_name(docs, "_language"), free_name(docs, "_limit")
+    limits = _stored(per_text.filter("_language is not null").groupBy(F.col("_language").alias(name)).agg(
+        limit.alias(highest), F.count("*").alias("trusted")).filter(F.col("trusted") >= min_trusted)
+        .select(name, highest), "limits")
     scored = docs.withColumn(out, surprise(spark, table, F.col(text), mean, prior_length)).join(
-        limits, F.col(language) == limits["_language"], "left")
-    highest = F.coalesce("_limit", F.lit(everywhere)) * (1 + margin)
+        limits, F.col(language) == limits[name], "left")
+    highest = F.coalesce(highest, F.lit(everywhere)) * (1 + margin)
     return scored.withColumn(out, F.struct(
         F.pow(F.lit(2.0), out).alias("perplexity"), F.pow(F.lit(2.0), highest).alias("threshold"),
         (F.col(out) <= highest).alias("kept"))).select(*docs.columns, *([] if out in docs.columns else [out]))
