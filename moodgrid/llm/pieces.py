@@ -24,8 +24,8 @@ from moodgrid.llm.texts import scanner
 
 SPACE = "▁"  # stands for a blank inside pieces
 MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-CACHED_WORDS = 600_000
-CACHED_PAIRS = 1_000_000
+CACHED_WORDS = 150_000
+CACHED_PAIRS = 150_000
 NEVER = float("inf")
 
 

@@ -1,6 +1,6 @@
 """Running text scanners over document columns in Arrow batches.
 
-A scanner is built once per Python worker by a factory (automata, regular
+A scanner is built once per task by a factory (automata, regular
 expressions and vocabularies are costly to set up) and then called for every
 whole text.  A null text reads as the empty string.
 """
@@ -8,7 +8,6 @@ whole text.  A null text reads as the empty string.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,31 +39,25 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-@lru_cache(maxsize=4)
-def _built(factory: Callable, args: tuple):
-    return factory(*args)
-
-
 def scanner(factory: Callable, args: tuple, result: str | T.DataType) -> Callable[[Column], Column]:
     """Column function calling `factory(*args)(text)` on every text.
 
-    `args` must be hashable and small enough to travel with each task; the
-    factory must be importable on the executors.
+    `args` must be small enough to travel with each task; the factory must be
+    importable on the executors.
     """
     schema = T._parse_datatype_string(result) if isinstance(result, str) else result
     arrow = to_arrow_type(schema)
 
-    def run(texts: pa.Array) -> pa.Array:
-        scan = _built(factory, args)
-        parts = [
-            pa.array([scan(t or "") for t in texts.slice(i, SLICE_ROWS).to_pylist()], arrow)
-            for i in range(0, len(texts), SLICE_ROWS)]
-        return pa.concat_arrays(parts) if parts else pa.array([], arrow)
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        scan = factory(*args)  # dropped with the task: the worker may serve other stages next
+        for texts in batches:  # results leave in small pieces, as they can be larger than the texts
+            for i in range(0, len(texts), SLICE_ROWS):
+                yield pa.array([scan(t or "") for t in texts.slice(i, SLICE_ROWS).to_pylist()], arrow)
 
     return F.arrow_udf(run, schema)
 
 
-def byte_blocks(texts: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def byte_blocks(texts: pa.Array, limit: int = 1 << 18) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(bytes, row offsets) of consecutive texts, about `limit` bytes at a time.
 
     A null text has no bytes.  A single longer text makes a block of its own.
