@@ -53,11 +53,14 @@ def raw_buckets(posts: DataFrame, catalog: DataFrame, period: str = DEFAULT_PERI
 
 def restrict_catalog(catalog: DataFrame, asset: str | None = None,
                      topic_id: str | None = None) -> DataFrame:
-    """Narrow the catalog to one asset, or to the assets owning one topic id."""
+    """Narrow the catalog to one asset, or to one topic id: its owner then
+    matches by that id alone, without its other ids and keywords."""
     if asset is not None:
         catalog = catalog.filter(F.col("asset") == asset)
     if topic_id is not None:
-        catalog = catalog.filter(F.array_contains(F.col("topic_ids"), topic_id))
+        catalog = (catalog.filter(F.array_contains(F.col("topic_ids"), topic_id))
+                   .withColumn("topic_ids", F.array(F.lit(topic_id)))
+                   .withColumn("keywords", F.lit(None).cast("array<string>")))
     return catalog
 
 

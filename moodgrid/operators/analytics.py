@@ -226,7 +226,9 @@ def volume_spikes(m: DataFrame, min_history: int = 96, window: int = 672,
     k = F.least(F.col("_i") - 1, F.lit(window))
     d = d.select("asset", "__time", "v", "_i", s1.alias("_s1"), s2.alias("_s2"), k.alias("_k"))
     mean = F.col("_s1") / F.col("_k")
-    var = (F.col("_s2") - F.col("_s1") * F.col("_s1") / F.col("_k")) / (F.col("_k") - 1)
+    # Squared sums of busy assets exceed a long.
+    s1, s2, n = (F.col(c).cast("decimal(19,0)") for c in ("_s1", "_s2", "_k"))
+    var = (s2 * n - s1 * s1).cast("double") / F.col("_k") / (F.col("_k") - 1)
     d = d.filter(F.col("_i") > min_history).select(
         "asset", "__time", "v", mean.alias("baseline_mean"),
         F.sqrt(F.greatest(var, F.lit(0.0))).alias("baseline_sd"))
