@@ -11,6 +11,7 @@ above the quantile that trusted documents of its language stay below.
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -100,31 +101,44 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
     return parts
 
 
-def surprise_table(model: DataFrame) -> np.ndarray:
-    """Bits of surprise of every possible sequence's last symbol."""
+def model_rows(model: DataFrame) -> dict[int, tuple[np.ndarray, ...]]:
+    """(sequences, their discounted probabilities, contexts, their weights) by length."""
     rows = {}
-    for batch in model.groupBy("length").agg(F.count("*")).collect():
-        part = model.filter(F.col("length") == batch[0]).toArrow()
-        rows[batch[0]] = [part[c].to_numpy(zero_copy_only=False) for c in ("gram", "seen", "backoff")]
-    lower = np.full(1 << BITS, 2.0 ** -BITS)
     for length in range(1, ORDER + 1):
-        gram, seen, backoff = rows.get(length, [np.zeros(0, int)] * 3)
-        is_context = np.isnan(seen.astype(float))
-        weight = np.ones(1 << BITS * (length - 1))
-        weight[gram[is_context]] = backoff[is_context]
-        shorter = lower if length == 1 else np.tile(lower, 1 << BITS)
-        table = np.repeat(weight, 1 << BITS) * shorter
-        table[gram[~is_context]] += seen[~is_context]
-        lower = table
-    return -np.log2(np.maximum(lower, 1e-12)).astype(np.float32)
-
-
-def surprise(spark, table: np.ndarray, text: Column, prior_bits: float, prior_length: int) -> Column:
+        part = model.filter(F.col("length") == length).toArrow()
+        gram = part["gram"].to_numpy()
+        seen, backoff = (part[c].to_numpy().astype(np.float32) for c in ("seen", "backoff"))
+        context = np.isnan(seen)
+        rows[length] = gram[~context], seen[~context], gram[context], backoff[context]
+    return rows
+
+
+def surprise_table(rows: dict[int, tuple[np.ndarray, ...]]) -> np.ndarray:
+    """Bits of surprise of every possible sequence's last symbol."""
+    symbols = 1 << BITS
+    table = np.full(symbols, 1 / symbols, np.float32)
+    for length in range(1, ORDER + 1):
+        gram, seen, context, backoff = rows[length]
+        weight = np.ones(symbols ** (length - 1), np.float32)
+        weight[context] = backoff
+        if length > 1:
+            shorter, table = table, np.empty(symbols ** length, np.float32)
+            table.reshape(symbols, -1)[:] = shorter
+        table.reshape(-1, symbols)[:] *= weight[:, None]
+        table[gram] += seen
+    np.maximum(table, 1e-12, out=table)
+    np.log2(table, out=table)
+    return np.negative(table, out=table)
+
+
+def surprise(rows: dict, text: Column, prior_bits: float, prior_length: int) -> Column:
     """Mean bits per symbol of a text; short texts lean towards `prior_bits`."""
-    shared = spark.sparkContext.broadcast(table)
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bits = surprise_table(rows)
+        for texts in batches:
+            yield score_batch(bits, texts)
 
-    def score(texts: pa.Array) -> pa.Array:
-        bits = shared.value
+    def score_batch(bits: np.ndarray, texts: pa.Array) -> pa.Array:
         parts = [np.zeros(0)]
         for data, offsets in byte_blocks(texts):
             sums, used = np.zeros(len(offsets) - 1), np.zeros(len(offsets) - 1)
@@ -155,7 +169,6 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, text: str = "text", do
     ones have the trusted average and are kept.  Without trusted text
     everything is kept and the perplexity is null.
     """
-    spark = docs.sparkSession
     ids = checked_ids(trusted.select(F.col(doc_id)).filter(F.col(doc_id).isNotNull()).distinct())
     good = docs.join(ids, doc_id, "left_semi")
     model = _stored(kneser_ney(_stored(sequence_counts(good, text), "counts")), "model")
@@ -163,9 +176,9 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, text: str = "text", do
         nothing = F.lit(None).cast("double")
         return docs.withColumn(out, F.struct(nothing.alias("perplexity"), nothing.alias("threshold"),
                                              F.lit(True).alias("kept")))
-    table = surprise_table(model)
+    rows = model_rows(model)
     per_text = good.select(F.col(language).alias("_language"),
-                           surprise(spark, table, F.col(text), 0.0, 0).alias("bits")).filter(~F.isnan("bits"))
+                           surprise(rows, F.col(text), 0.0, 0).alias("bits")).filter(~F.isnan("bits"))
     per_text = _stored(per_text, "trusted-bits")
     mean = per_text.agg(F.avg("bits")).first()[0] or float(BITS)
     bits = F.col("bits")
@@ -175,7 +188,7 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, text: str = "text", do
     limits = _stored(per_text.filter("_language is not null").groupBy(F.col("_language").alias(name)).agg(
         limit.alias(highest), F.count("*").alias("trusted")).filter(F.col("trusted") >= min_trusted)
         .select(name, highest), "limits")
-    scored = docs.withColumn(out, surprise(spark, table, F.col(text), mean, prior_length)).join(
+    scored = docs.withColumn(out, surprise(rows, F.col(text), mean, prior_length)).join(
         limits, F.col(language) == limits[name], "left")
     highest = F.coalesce(highest, F.lit(everywhere)) * (1 + margin)
     return scored.withColumn(out, F.struct(

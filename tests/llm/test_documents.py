@@ -201,10 +201,10 @@ def test_perplexity_on_held_out_text(spark):
 
 def test_probabilities_add_up(spark):
     import numpy as np
-    from moodgrid.llm.perplexity import kneser_ney, sequence_counts, surprise_table
+    from moodgrid.llm.perplexity import kneser_ney, model_rows, sequence_counts, surprise_table
     rng = random.Random(7)
     texts = table(spark, [made_up_language(rng, SOUNDS["en"], 80) for _ in range(20)])
-    bits = surprise_table(kneser_ney(sequence_counts(texts, "text")))
+    bits = surprise_table(model_rows(kneser_ney(sequence_counts(texts, "text"))))
     total = np.exp2(-bits.astype(float)).reshape(-1, 64).sum(1)
     assert np.allclose(total, 1, atol=1e-3)
 
