@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodgrid.llm.texts import SLICE_ROWS
+from moodgrid.llm.texts import SLICE_ROWS, release_memory
 from moodgrid.operators.graph import connected_components
 from moodgrid.session import new_run_dir
 
@@ -50,6 +50,7 @@ def fingerprint(text: str, shingle: int) -> int:
 def simhash(text: Column, shingle: int = 3) -> Column:
     """Fingerprint of each text as a bigint with the same bits; null reads as empty."""
     def run(texts: pa.Array) -> pa.Array:
+        release_memory()
         prints = [fingerprint(t or "", shingle) for i in range(0, len(texts), SLICE_ROWS)
                   for t in texts.slice(i, SLICE_ROWS).to_pylist()]
         return pa.array(np.array(prints, np.uint64).view(np.int64))

@@ -39,6 +39,12 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def release_memory() -> None:
+    """Give back what earlier batches and tasks left in Arrow's pool: Python
+    workers are reused, and would carry it through all later stages."""
+    pa.default_memory_pool().release_unused()
+
+
 def scanner(factory: Callable, args: tuple, result: str | T.DataType) -> Callable[[Column], Column]:
     """Column function calling `factory(*args)(text)` on every text.
 
@@ -51,6 +57,7 @@ def scanner(factory: Callable, args: tuple, result: str | T.DataType) -> Callabl
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scan = factory(*args)  # dropped with the task: the worker may serve other stages next
         for texts in batches:  # results leave in small pieces, as they can be larger than the texts
+            release_memory()
             for i in range(0, len(texts), SLICE_ROWS):
                 yield pa.array([scan(t or "") for t in texts.slice(i, SLICE_ROWS).to_pylist()], arrow)
 
@@ -62,6 +69,7 @@ def byte_blocks(texts: pa.Array, limit: int = 1 << 18) -> Iterator[tuple[np.ndar
 
     A null text has no bytes.  A single longer text makes a block of its own.
     """
+    release_memory()
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
