@@ -23,7 +23,8 @@ STORED_COLUMNS = (["asset", "__time", "volume", "domain", "source_type", "sentim
 def parse_stored(stored: DataFrame, period_s: int = 900) -> tuple[DataFrame, DataFrame]:
     """(rows that pass, quarantine with reason).
 
-    A row passes when its text time reads as UTC (zone offsets converted),
+    The quarantine keeps every stored column, so its rows can be repaired and
+    read again.  A row passes when its text time reads as UTC (zone offsets converted),
     lies on a bucket boundary and its volume is positive.  Reasons, first
     failing in this order: 'bad_time', 'off_grid', 'bad_volume'.
     """
@@ -48,9 +49,7 @@ def parse_stored(stored: DataFrame, period_s: int = 900) -> tuple[DataFrame, Dat
         else:
             cols.append(F.lit(None).cast("double").alias(c))
     ok = tagged.filter(F.col("_reason").isNull()).select(*cols)
-    bad = tagged.filter(F.col("_reason").isNotNull()).select(
-        F.col("asset").cast("string").alias("asset"), F.col("__time").alias("time_text"),
-        F.col("_reason").alias("reason"))
+    bad = tagged.filter(F.col("_reason").isNotNull()).select(*stored.columns, F.col("_reason").alias("reason"))
     return ok, bad
 
 

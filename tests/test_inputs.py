@@ -52,3 +52,18 @@ def test_responses_bind_by_name_and_quarantine(spark):
     assert out[0]["__time"] == dt.datetime(2024, 1, 1, 10, 15)
     assert sorted((r.response_id, r.reason) for r in bad.collect()) == [
         (3, "failed_status"), (4, "malformed_body"), (5, "missing_column")]
+
+
+def test_stored_quarantine_keeps_whole_rows(spark):
+    from moodgrid.sources.stored import parse_stored
+    rows = [("a", "2024-01-01 00:15:00", 3, "x.com", "news", 0.5),
+            ("a", "not a time", 4, "y.com", "social", 0.25),
+            ("b", "2024-01-01 00:16:00", 5, None, "news", None),
+            ("b", "2024-01-01 00:30:00", 0, "z.com", None, 0.1)]
+    table = spark.createDataFrame(
+        rows, "asset string, __time string, volume long, domain string, source_type string, sentiment double")
+    good, bad = parse_stored(table)
+    assert [r["volume"] for r in good.collect()] == [3]
+    assert bad.columns == [*table.columns, "reason"]
+    assert {tuple(r) for r in bad.collect()} == {
+        (*rows[1], "bad_time"), (*rows[2], "off_grid"), (*rows[3], "bad_volume")}
