@@ -505,7 +505,9 @@ def return_direction_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def emotion_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Asset-days clustered by their emotion mix into recurring moods."""
-    return ml.mood_clusters(ml.daily_emotion_mix(_matched(spark, folder, ["__time", *_EMO])))
+    # Stored once: every clustering pass reads the mix, not the posts.
+    mix = cut_lineage(ml.daily_emotion_mix(_matched(spark, folder, ["__time", *_EMO])))
+    return ml.mood_clusters(mix)
 
 
 # DuckDB statement of the restatement: per (asset, bucket), posts in any
@@ -540,6 +542,5 @@ def features_from_stored_raw(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table built from stored raw aggregates (times read as
     UTC, failing rows quarantined), emotion means included, so stored
     fetches can be used without re-reading posts."""
-    rows, _ = stored.parse_stored(tables.fetched_buckets(spark, folder))
-    feats = build_features(rows, _channels(spark, folder))
+    feats = build_features(parse_stored_raw_buckets(spark, folder), _channels(spark, folder))
     return write_partitioned(feats, new_run_dir(spark, "stored_features"))
