@@ -216,13 +216,13 @@ def price_tick_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_price_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean ticks written to a fresh folder (dropped ticks beside them,
-    with their reason) and read back."""
-    clean, dropped = prices.clean_ticks(tables.scan_prices(spark, folder))
-    root = new_run_dir(spark, "clean_ticks")
-    clean.write.mode("overwrite").parquet(f"{root}/clean")
-    dropped.write.mode("overwrite").parquet(f"{root}/dropped")
-    return spark.read.schema(clean.schema).parquet(f"{root}/clean")
+    """Clean ticks, read back from a table of all ticks in a fresh folder
+    that is partitioned by outcome, so dropped ticks stay beside them."""
+    judged = prices.judged_ticks(tables.scan_prices(spark, folder))
+    path = new_run_dir(spark, "clean_ticks")
+    judged.write.partitionBy("outcome").parquet(path)
+    return spark.read.schema(judged.schema).parquet(path).filter("outcome = 'clean'").select(
+        "token", "__time", "value")
 
 
 def clean_price_ticks(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,10 @@
 
 import datetime as dt
 import json
+import random
+import statistics
+
+from pyspark.sql import functions as F
 
 from moodgrid.config import EMOTIONS
 from moodgrid.operators.prices import clean_ticks
@@ -27,6 +31,37 @@ def test_clean_ticks_drop_isolated_spikes_and_bad_values(spark):
     assert reasons == ["invalid_value", "invalid_value", "repeat", "spike"]
 
 
+def test_spikes_equal_brute_force_in_dense_and_sparse_hours(spark):
+    """Made-up ticks: two price levels near the spike ratio, ties in time,
+    spans of exactly one hour and hours with few ticks."""
+    rng = random.Random(5)
+    ticks = set()
+    for token, minutes, n in (("dense", 300, 900), ("sparse", 6000, 250), ("levels", 200, 300)):
+        for _ in range(n):
+            level = rng.choice([1, 1, 1, 1, 9.9, 10.1, 120, 0.05] if token != "levels" else [1, 10.5])
+            ticks.add((T0 + dt.timedelta(minutes=rng.randrange(minutes)), token,
+                       level * round(rng.uniform(0.9, 1.1), 2)))
+    want = set()
+    for t, token, v in ticks:
+        near = [x[2] for x in ticks if x[1] == token and abs(x[0] - t) <= dt.timedelta(hours=1) and x != (t, token, v)]
+        if len(near) >= 3 and (v > 10 * statistics.median(near) or v < statistics.median(near) / 10):
+            want.add((t, token, v))
+    df = spark.createDataFrame(sorted(ticks), "__time timestamp_ntz, token string, value double")
+    clean, dropped = clean_ticks(df)
+    assert {(r["__time"], r.token, r.value) for r in dropped.collect()} == want and want
+    assert clean.count() == len(ticks) - len(want)
+
+
+def test_dense_token_is_cleaned_without_comparing_all_ticks(spark):
+    """A made-up hour with 100,000 ticks, 100 of them spikes."""
+    df = spark.range(100_000).select(
+        F.timestamp_add("MICROSECOND", F.col("id") * 36_000, F.lit(T0).cast("timestamp_ntz")).alias("__time"),
+        F.lit("coin").alias("token"),
+        F.when(F.col("id") % 1000 == 7, 5000.0).otherwise(10 + F.col("id") % 50 / 100).alias("value"))
+    clean, dropped = clean_ticks(df)
+    assert clean.count() == 99_900 and dropped.filter("reason = 'spike' and value = 5000").count() == 100
+
+
 def _record(**over):
     rec = {"__time": "2024-01-01T10:15:00", "volume": 2, "domain": "a.example", "source_type": "news",
            "sentiment": 0.5}
