@@ -1,9 +1,11 @@
+import pytest
 from pyspark.sql import functions as F
 
 from moodgrid.config import raw_columns
 from moodgrid.operators import aggregate
 from moodgrid.operators.matching import TAG_ASSET_POSTS_SQL, tag_asset_posts
-from moodgrid.plans import jobs
+from moodgrid.plans import jobs, raw_store
+from moodgrid.session import new_run_dir
 from moodgrid.sources import tables
 
 from .conftest import data_dir
@@ -37,3 +39,37 @@ def test_tag_asset_posts_match_sql(spark):
     folder = data_dir()
     got = tag_asset_posts(tables.scan_posts(spark, folder), tables.asset_catalog(spark, folder))
     assert_same(got, duck(folder, TAG_ASSET_POSTS_SQL))
+
+
+def test_interrupted_build_skips_finished_assets(spark, monkeypatch):
+    """The build itself is stopped after its first groups of assets; the
+    restart stores only the others and ends with the whole table."""
+    folder, root = data_dir("sf0.001"), new_run_dir(spark, "interrupted")
+    write, written = raw_store.GenerationStore.write_run, []
+
+    def stopping(self, rows, run):
+        if len(written) == 2:
+            write(self, rows.limit(5), run)  # a part of a group, never committed
+            raise KeyboardInterrupt
+        written.append(run)
+        write(self, rows, run)
+
+    monkeypatch.setattr(raw_store.GenerationStore, "write_run", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        jobs.build_raw_buckets(spark, folder, root)
+    monkeypatch.setattr(raw_store.GenerationStore, "write_run", write)
+    done = {r.asset for r in raw_store.RawStore(spark, root).completed_assets().collect()}
+    assert done
+    got = jobs.build_raw_buckets(spark, folder, root)
+    assert_same(got, duck(folder, aggregate.RAW_BUCKETS_SQL))
+    later = raw_store.RawStore(spark, root).commits().filter(~F.col("run").isin(written) & F.col("asset").isNotNull())
+    assert not done & {r.asset for r in later.collect()}
+
+
+def test_records_without_their_end_marker_do_not_count(spark):
+    store = raw_store.RawStore(spark, new_run_dir(spark, "unmarked"))
+    parts = spark.createDataFrame([("a",)], "asset string")
+    store._record("reset", parts, "run-1", 1).write.parquet(store.commits_path)
+    assert store.completed_assets().isEmpty()
+    store._commit(None, "run-1", 1)
+    assert [r.asset for r in store.completed_assets().collect()] == ["a"]
