@@ -9,8 +9,10 @@ quarantine with the reason.
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,17 +81,38 @@ def load_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, failed.unionByName(malformed).unionByName(missing)
 
 
+@F.pandas_udf(T.BooleanType())
+def _is_json(texts: pd.Series) -> pd.Series:
+    """Whether each text is valid JSON; NULL stays NULL.  The built-in parsers
+    refuse very large texts and repeated keys, and accept text after the end.
+    Nesting beyond Python's recursion limit counts as invalid."""
+    def refuse(constant: str):
+        raise ValueError(f"{constant} is not JSON")
+
+    def valid(text: str | None) -> bool | None:
+        if text is None:
+            return None
+        try:
+            json.loads(text, parse_constant=refuse, parse_int=len, parse_float=len)
+        except (ValueError, RecursionError):
+            return False
+        return True
+
+    return texts.map(valid).astype(object)
+
+
 def fetch_audit(responses: DataFrame) -> DataFrame:
     """Per asset: responses, failed ones (non-200 status or a body that is
     not valid JSON), empty ones, records returned and the last success."""
-    valid_json = F.try_parse_json("body").isNotNull()
+    responses = responses.withColumn("_valid", F.coalesce(_is_json("body"), F.lit(False)))
+    valid = F.col("_valid")
     ok = F.col("status") == 200
     data_len = F.json_array_length(F.get_json_object("body", "$.data"))
     g = responses.groupBy("asset").agg(
         F.count("*").alias("responses"),
-        F.count_if(~ok | ~valid_json).alias("failed"),
-        F.count_if(ok & valid_json & (data_len == 0)).alias("empty"),
-        F.sum(F.when(ok & valid_json, F.coalesce(data_len, F.lit(0))).otherwise(0)).alias("records"),
+        F.count_if(~ok | ~valid).alias("failed"),
+        F.count_if(ok & valid & (data_len == 0)).alias("empty"),
+        F.sum(F.when(ok & valid, F.coalesce(data_len, F.lit(0))).otherwise(0)).alias("records"),
         F.max(F.when(ok, F.col("fetched_at"))).alias("last_success"))
     return g.select("asset", *[F.col(c).cast("long") for c in ("responses", "failed", "empty", "records")],
                     "last_success")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from moodgrid.config import EMOTIONS
 from moodgrid.operators.prices import clean_ticks
-from moodgrid.sources.responses import load_responses
+from moodgrid.sources.responses import fetch_audit, load_responses
 
 T0 = dt.datetime(2024, 1, 1, 12, 0)
 
@@ -89,6 +89,19 @@ def test_responses_bind_by_name_and_quarantine(spark):
         (3, "failed_status"), (4, "malformed_body"), (5, "missing_column")]
 
 
+def test_audit_accepts_large_bodies_and_repeated_keys(spark):
+    bodies = ['{"data": [1, 2], "data2": 1, "data2": 2}', '{"data": []', "", None, '{"data": [NaN]}', '{"data": []} x']
+    df = spark.createDataFrame([("a", T0, 200, b) for b in bodies],
+                               "asset string, fetched_at timestamp_ntz, status int, body string")
+    row = fetch_audit(df).first()
+    assert (row.responses, row.failed, row.empty, row.records) == (6, 5, 0, 2)
+    large = spark.range(2_000_000, 2_000_001).select(
+        F.lit("a").alias("asset"), F.lit(T0).cast("timestamp_ntz").alias("fetched_at"), F.lit(200).alias("status"),
+        F.concat(F.lit('{"data": ['), F.expr("repeat('\"0123456789\", ', int(id))"), F.lit("1]}")).alias("body"))
+    row = fetch_audit(large).first()
+    assert (row.failed, row.records) == (0, 2_000_001)
+
+
 def test_stored_quarantine_keeps_whole_rows(spark):
     from moodgrid.sources.stored import parse_stored
     rows = [("a", "2024-01-01 00:15:00", 3, "x.com", "news", 0.5),
