@@ -36,6 +36,13 @@ CANDIDATES = re.compile(r"""
       | \+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,5} | [0-9]{3}[.-][0-9]{3}[.-][0-9]{4})(?![0-9A-Za-z])
 """, re.X)
 IBAN = re.compile(r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![0-9A-Za-z])")
+# Cards as issuers print them; other digits may stand right before or after.
+PRINTED_CARD = re.compile(r"""
+    (?<![0-9A-Za-z.+])(?:
+      (?=4|5[1-5]|2[2-7]|6)[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}
+    | 3[47][0-9]{2}([ -]?)[0-9]{6}\2[0-9]{5}
+    )(?![0-9A-Za-z]|\.[0-9])
+""", re.X)
 MAIL_NAME = re.compile(r"[A-Za-z0-9.!#$%&'*+/=?^_`{|}~-]+$")
 MAIL_HOST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
 
@@ -178,22 +185,44 @@ def pseudonymiser(key: str):
         while at >= 0:
             name, host = MAIL_NAME.search(text, max(0, at - 64), at), MAIL_HOST.match(text, at + 1)
             if name and host:
-                yield name.start(), host.end(), "mail"
+                yield name.start(), host.end(), "mail", replacement("mail", text[name.start():host.end()])
             at = text.find("@", at + 1)
 
+    def valid(pattern: re.Pattern, text: str, at: int, end: int, kind: str | None = None):
+        """Candidates between two places that pass their check.  Of a card or
+        bank account the longest valid part that starts with it and ends with
+        a group counts; without one the search goes on after the first group."""
+        while m := pattern.search(text, at, end):
+            found, start = kind or m.lastgroup, m.start()
+            stops = [m.end()]
+            if found in ("card", "iban"):
+                stops += [start + i for i, c in reversed([*enumerate(m[0])]) if c in " -"]
+            for stop in stops:
+                new = replacement(found, text[start:stop]) if stop - start > 12 or len(stops) == 1 else None
+                if new is not None:
+                    yield start, stop, found, new
+                    break
+            at = stop if new is not None else stops[-1]
+
+    def between(spans: list[tuple], text: str, pattern: re.Pattern, kind: str | None = None) -> list[tuple]:
+        """`spans` and the valid candidates in the text that they leave."""
+        edges = [0, *(x for s in spans for x in s[:2]), len(text)]
+        return sorted([*spans, *(s for i in range(0, len(edges), 2) for s in valid(pattern, text, *edges[i:i + 2], kind))])
+
     def find(text: str) -> dict:
-        spans = list(mails(text))
-        spans += [(m.start(), m.end(), m.lastgroup) for m in CANDIDATES.finditer(text)]
-        spans += [(m.start(), m.end(), "iban") for m in IBAN.finditer(text)]
+        spans, done = [], 0
+        for span in sorted([*mails(text), *valid(IBAN, text, 0, len(text), "iban")], key=lambda s: (s[0], -s[1])):
+            if span[0] >= done:
+                spans.append(span)
+                done = span[1]
+        spans = between(between(spans, text, PRINTED_CARD, "card"), text, CANDIDATES)
         parts, found, done, length = [], [], 0, 0
-        for start, end, kind in sorted(spans, key=lambda s: (s[0], -s[1])):
-            new = replacement(kind, text[start:end]) if start >= done else None
-            if new is not None:
-                length += start - done
-                parts += [text[done:start], new]
-                found.append({"kind": kind, "start": length, "end": length + len(new)})
-                length += len(new)
-                done = end
+        for start, end, kind, new in spans:
+            length += start - done
+            parts += [text[done:start], new]
+            found.append({"kind": kind, "start": length, "end": length + len(new)})
+            length += len(new)
+            done = end
         return {"text": "".join(parts) + text[done:], "found": found}
 
     return find
@@ -205,8 +234,9 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", out: str = "pseu
     Fields: text, with a pseudonym for every e-mail address, payment card,
     phone, bank account, social security and IP number and every date that is
     valid; found, the kind and the place of each in the new text, in order.
-    Where candidates overlap, the first and longest one counts.  Numbers that
-    fail their check stay.  A null text stays null and has none.
+    Where valid ones overlap, mail addresses and bank accounts come before cards
+    in their printed form and those before the rest; then the first and longest
+    counts.  Numbers that fail their check stay.  A null text stays null and has none.
     """
     found = scanner(pseudonymiser, (key,), FOUND)(F.col(text))
     return docs.withColumn(out, found).withColumn(

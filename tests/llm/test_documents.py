@@ -11,7 +11,7 @@ from moodgrid.llm.contamination import mark_contamination
 from moodgrid.llm.languages import identify_language
 from moodgrid.llm.licenses import find_licenses
 from moodgrid.llm.perplexity import classify_quality
-from moodgrid.llm.pseudonyms import Permuter, luhn_digit, pseudonymise
+from moodgrid.llm.pseudonyms import Permuter, luhn_digit, pseudonymise, pseudonymiser
 from moodgrid.llm.repeats import remove_repeats, suffix_sort
 from moodgrid.llm.rules import judge_quality
 from moodgrid.llm.secrets import find_secrets
@@ -168,6 +168,20 @@ def test_pseudonyms(spark):
     assert all(sorted(Permuter("k").permute(i, n, "t") for i in range(n)) == list(range(n)) for n in (1, 2, 100, 1000))
 
 
+def test_pseudonyms_beside_other_digits():
+    # Made-up personal data.
+    find, card, iban = pseudonymiser("key"), "4111 1111 1111 1111", "AT61 1904 3002 3457 3201"
+    new_card, new_iban = find(card)["text"], find(iban)["text"]
+    assert new_card != card and new_iban != iban
+    for text in ("{} 12/27", "{} 123", "2024 {}", "2024 {} 123", "7 {} 99 88", "{0} {0}", "no {}-123", "{} 1234 5678"):
+        assert find(text.format(card))["text"] == text.format(new_card)
+    for text in ("{} EUR", "{} FROM", "{} TO ME", "AB12 {}"):
+        assert find(text.format(iban))["text"] == text.format(new_iban)
+    both = find(f"+49 30 12 34 56 {card} 2027-12-31")
+    assert [f["kind"] for f in both["found"]] == ["phone", "card", "date"] and new_card in both["text"]
+    assert find("4111 1111 1111 1112")["found"] == []
+
+
 def made_up_language(rng, syllables, n):
     return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(n))
 
