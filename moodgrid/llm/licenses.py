@@ -144,12 +144,6 @@ FORMS = {
 # Names that mean something else when they stand alone.
 NEED_CONTEXT = {"mit", "mit-0", "isc", "zlib", "libpng", "bsd", "postgresql", "openssl", "python-2", "perl",
                 "ms-pl", "ms-rl", "elastic-2"}
-# Every rule needs one of these somewhere in the text.
-GATE = tuple(word.encode() for word in (
-    "licen", "spdx", "permission", "redistribut", "reserved", "public domain", "creative", " cc ", "cc0", "gpl",
-    " mpl", " epl", "cddl", "eupl", "odbl", "gfdl", "wtfpl", "sspl", "rail", "apache", "clause", "psf", " asl ",
-    "same terms", "opensource", "mozilla", "gnu ", "unencumbered", "provided as is", "boost", " bsl", "bsd", "ncsa",
-    "noncommercial", "w3c", "attribution"))
 
 
 class Rule(NamedTuple):
@@ -183,21 +177,20 @@ def signature_rules() -> list[Rule]:
 def license_finder():
     """Scanner returning the licenses named in a text."""
     rules = signature_rules()
+    keywords = {rule.keyword for rule in rules}
     base = {f" {phrase} ": label for phrase, label in BASE_PHRASES.items()}
 
     def find(text: str) -> dict:
         words = fold_words(text)
-        joined = b" " + b" ".join(words) + b" "
-        if not any(word in joined for word in GATE):
-            return {"n_words": len(words), "base": [], "found": [], "score": 0.0}
-        line = joined.decode("latin-1")
+        line = (b" " + b" ".join(words) + b" ").decode("latin-1")
+        present = {word for word in keywords if word in line}
         places = []
         for phrase, label in base.items():
             at = line.find(phrase)
             while at >= 0:
                 places.append((line.count(" ", 0, at + 1) - 1, label))
                 at = line.find(phrase, at + 1)
-        hits = [(m.start(), m.end(), rule) for rule in rules if rule.keyword in line
+        hits = [(m.start(), m.end(), rule) for rule in rules if rule.keyword in present
                 for m in rule.pattern.finditer(line)]
         hits.sort(key=lambda h: (h[0], -h[1], -h[2].priority))
         kept = [h for i, h in enumerate(hits) if not _inside(h, i, hits)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from moodgrid.llm.contamination import mark_contamination
 from moodgrid.llm.languages import identify_language
-from moodgrid.llm.licenses import find_licenses
+from moodgrid.llm.licenses import find_licenses, license_finder
 from moodgrid.llm.perplexity import classify_quality
 from moodgrid.llm.pseudonyms import Permuter, luhn_digit, pseudonymise, pseudonymiser
 from moodgrid.llm.repeats import remove_repeats, suffix_sort
@@ -135,6 +135,14 @@ def test_licenses(spark):
     assert [f.label for f in got[6].found] == ["gpl-3"]
 
 
+def test_licenses_granted_without_the_word_license():
+    find = license_finder()
+    for name, label in {"MIT": "mit", "Expat": "mit", "X11": "mit", "ISC": "isc", "zlib": "zlib", "libpng": "libpng",
+                        "PostgreSQL": "postgresql", "OpenSSL": "openssl", "MS-PL": "ms-pl", "MS-RL": "ms-rl"}.items():
+        found = find(f"Tool. Released under {name}.")
+        assert [f["label"] for f in found["found"]] == [label] and found["score"] == 0.95
+
+
 def test_secrets(spark):
     # Made-up credentials; none opens anything.
     import zlib
