@@ -34,12 +34,19 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group.  Rows
-    with one id stay or go together; rows without an id stay."""
-    groups = near_duplicates(docs, shingle=3, distance=2)
+    """One row of every near-duplicate group: the one with the smallest id.
+    Rows without an id come last, and of rows with one id any may stay."""
+    key = free_name(docs, "row_key")
+    path = new_run_dir(spark, "pipeline/keyed")  # stored, as a repeated task could number its rows anew
+    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
+    keyed = spark.read.parquet(path)
+    groups = near_duplicates(keyed, doc_id=key, shingle=3, distance=2).select(
+        F.col("doc_id").alias("key"), F.col("component_id").alias("component"))
+    rows = keyed.select(F.col(key).alias("key"), F.col("doc_id").alias("id")).join(groups, "key")
+    first = rows.groupBy("component").agg(F.min(F.struct(F.isnull("id"), "id", "key")).alias("first"))
     path = new_run_dir(spark, "pipeline/copies")
-    groups.filter("doc_id != component_id").select("doc_id").distinct().write.parquet(path)
-    return docs.join(spark.read.parquet(path), "doc_id", "left_anti").select(*docs.columns)
+    rows.select("key").join(first.select("first.key"), "key", "left_anti").withColumnRenamed("key", key).write.parquet(path)
+    return keyed.join(spark.read.parquet(path), key, "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

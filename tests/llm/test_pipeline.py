@@ -26,3 +26,12 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     left = {r.doc_id: r.text for r in docs.collect()}
     assert sorted(left) == [*range(20), 24] and "jo@mail" not in left[24]
     assert {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()} == set(left)
+
+
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    rng = random.Random(10)
+    a, b, c, d = (" ".join(f"word{rng.randrange(10 ** 6)}" for _ in range(80)) for _ in range(4))
+    rows = [(5, a), (5, a), (5, b), (3, a), (None, c), (None, c), (None, d), (7, d), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, left), key=str) == sorted([(5, b), (3, a), (None, c), (7, d), (8, None)], key=str)
