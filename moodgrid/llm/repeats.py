@@ -89,8 +89,8 @@ def regions(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndar
 
 
 def _tags(region: np.ndarray, number: np.ndarray) -> np.ndarray:
-    """A region's number in its text under half of its hash."""
-    return ((region & ~np.uint64(0xFFFFFFFF)) | number.astype(np.uint64)).view(np.int64)
+    """One value for a region's hash and its number in its text."""
+    return (region + number.astype(np.uint64) * np.uint64(BASE)).view(np.int64)
 
 
 def _first_in_run(values: np.ndarray, *keys: np.ndarray) -> np.ndarray:
@@ -100,22 +100,23 @@ def _first_in_run(values: np.ndarray, *keys: np.ndarray) -> np.ndarray:
 
 
 def _anchor_rows(window: int):
-    """(gram, tag, doc, known) of every region; `known` ones repeat an earlier
-    text of the same block, and go to any task instead of their anchor's."""
+    """(gram, region, number, doc, part, known) of every region; `known` ones repeat an
+    earlier text of the same block, and go to any task instead of their anchor's."""
     def run(batches):
         for batch in batches:
-            docs, row = batch.column(0).to_numpy(), 0
-            for data, offsets in byte_blocks(batch.column(1), 1 << 19):
+            docs, parts, row = batch.column(0).to_numpy(), batch.column(1).to_numpy(), 0
+            for data, offsets in byte_blocks(batch.column(2), 1 << 19):
                 text, number, _, _, _, gram, region = regions(data, offsets, window)
-                doc = docs[row:row + len(offsets) - 1][text]
+                doc, part = (x[row:row + len(offsets) - 1][text] for x in (docs, parts))
                 row += len(offsets) - 1
                 if len(doc):
                     order = np.lexsort((doc, region))
                     known = np.empty(len(doc), bool)
                     known[order] = doc[order] > _first_in_run(doc[order], region[order])
-                    tag = _tags(region, number)
                     yield pa.RecordBatch.from_pydict({
-                        "gram": np.where(known, tag, gram.view(np.int64)), "tag": tag, "doc": doc, "known": known})
+                        "gram": np.where(known, _tags(region, number), gram.view(np.int64)),
+                        "region": region.view(np.int64), "number": number.astype(np.int32), "doc": doc, "part": part,
+                        "known": known})
     return run
 
 
@@ -137,21 +138,23 @@ def _whole_groups(batches, key: str, rows: int = 200_000):
 
 
 def _compare_regions(batches):
-    """(doc, tag, gram): regions found whole in an earlier document (gram null),
+    """(doc, part, tag, gram): regions found whole in an earlier document (gram null),
     and those whose anchor an earlier document has with other surroundings."""
     for table in _whole_groups(batches, "gram"):
-        gram, tag, doc, known = (table[c].to_numpy() for c in ("gram", "tag", "doc", "known"))
-        region = tag >> 32
+        columns = [table[c].to_numpy() for c in ("gram", "region", "number", "doc", "part", "known")]
+        gram, region, _, doc, _, known = columns
         order = np.lexsort((doc, region, known, gram))
-        gram, tag, doc, known, region = (x[order] for x in (gram, tag, doc, known, region))
+        gram, region, number, doc, part, known = (x[order] for x in columns)
         first = _first_in_run(doc, gram, known, region)
         start = np.flatnonzero(np.r_[True, (gram[1:] != gram[:-1]) | (known[1:] != known[:-1])])
         sizes = np.diff(np.r_[start, len(gram)])
         mixed = np.repeat(np.maximum.reduceat(first, start) > np.minimum.reduceat(doc, start), sizes) & ~known
         whole = known | (doc > first)
         out = whole | mixed
+        tag = _tags(region[out].view(np.uint64), number[out])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(doc[out]), pa.array(tag[out]), pa.array(gram[out], mask=whole[out])], ["doc", "tag", "gram"])
+            [pa.array(doc[out]), pa.array(part[out]), pa.array(tag), pa.array(gram[out], mask=whole[out])],
+            ["doc", "part", "tag", "gram"])
 
 
 def _cut_regions(window: int):
@@ -248,13 +251,13 @@ def suffix_sort(strings: list[bytes], group: np.ndarray, longest: int) -> tuple[
 
 
 def _match_windows(window: int):
-    """(doc, tag, windows): for each region, a bit for each window that an
+    """(doc, part, tag, windows): for each region, a bit for each window that an
     earlier document has."""
     around = window - ANCHOR
 
     def run(batches):
         for table in _whole_groups(batches, "gram", 50_000):
-            gram, tag, doc, shortest = (table[c].to_numpy() for c in ("gram", "tag", "doc", "shortest"))
+            gram, tag, doc, part, shortest = (table[c].to_numpy() for c in ("gram", "tag", "doc", "part", "shortest"))
             before, after = table["before"].to_pylist(), table["after"].to_pylist()
             left, right = suffix_sort(before, gram, around), suffix_sort(after, gram, around)
             furthest = np.fromiter(map(len, before), np.int64, len(gram))
@@ -270,7 +273,8 @@ def _match_windows(window: int):
                     bit = (furthest[rows[later]] - reach).astype(np.uint64)
                     found[rows[later]] |= np.uint64(1) << bit
             some = found > 0
-            yield pa.RecordBatch.from_pydict({"doc": doc[some], "tag": tag[some], "windows": found[some].view(np.int64)})
+            yield pa.RecordBatch.from_pydict({"doc": doc[some], "part": part[some], "tag": tag[some],
+                                              "windows": found[some].view(np.int64)})
     return run
 
 
@@ -327,22 +331,24 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     if not ANCHOR <= window < ANCHOR + 63:
         raise ValueError(f"window must be from {ANCHOR} to {ANCHOR + 62} bytes")
     no_id = F.lit(2 ** 63 - 1)
-    texts = docs.select(F.coalesce(F.col(doc_id).cast("bigint"), no_id).alias("doc"), F.col(text).alias("text"))
+    texts = docs.select(F.coalesce(F.col(doc_id).cast("bigint"), no_id).alias("doc"), F.lit(0).alias("part"),
+                        F.col(text).alias("text"))
     rows = texts.mapInArrow(
-        _anchor_rows(window), "gram bigint, tag bigint, doc bigint, known boolean")
+        _anchor_rows(window), "gram bigint, region bigint, number int, doc bigint, part int, known boolean")
     marks = _stored(rows.repartition("gram").sortWithinPartitions("gram").mapInArrow(
-        _compare_regions, "doc bigint, tag bigint, gram bigint"), "marks")
+        _compare_regions, "doc bigint, part int, tag bigint, gram bigint"), "marks")
 
     # Both joins below read this one exchange of the texts.
-    spread = texts.repartition("doc")
-    wanted = marks.filter("gram is not null").groupBy("doc").agg(F.collect_list("tag").alias("wanted"))
-    cut = (spread.join(wanted, "doc")
-           .select("doc", F.explode(_cut_regions(window)("text", "wanted")).alias("r")).select("doc", "r.*"))
+    row = ["doc", "part"]
+    spread = texts.repartition(*row)
+    wanted = marks.filter("gram is not null").groupBy(*row).agg(F.collect_set("tag").alias("wanted"))
+    cut = (spread.join(wanted, row)
+           .select(*row, F.explode(_cut_regions(window)("text", "wanted")).alias("r")).select(*row, "r.*"))
     matched = cut.repartition("gram").sortWithinPartitions("gram").mapInArrow(
-        _match_windows(window), "doc bigint, tag bigint, windows bigint")
-    found = (marks.filter("gram is null").select("doc", "tag", F.lit(-1).cast("bigint").alias("windows"))
-             .unionByName(matched).groupBy("doc").agg(F.collect_list(F.struct("tag", "windows")).alias("marks")))
-    return (spread.join(found, "doc", "left")
+        _match_windows(window), "doc bigint, part int, tag bigint, windows bigint")
+    found = (marks.filter("gram is null").select(*row, "tag", F.lit(-1).cast("bigint").alias("windows"))
+             .unionByName(matched).groupBy(*row).agg(F.collect_set(F.struct("tag", "windows")).alias("marks")))
+    return (spread.join(found, row, "left")
             .select(F.nullif("doc", no_id).alias("doc_id"), _remove(window)("text", "marks").alias("r"))
             .select("doc_id", "r.*"))
 

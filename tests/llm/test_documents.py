@@ -12,7 +12,7 @@ from moodgrid.llm.languages import identify_language
 from moodgrid.llm.licenses import find_licenses, license_finder
 from moodgrid.llm.perplexity import classify_quality
 from moodgrid.llm.pseudonyms import Permuter, luhn_digit, pseudonymise, pseudonymiser
-from moodgrid.llm.repeats import remove_repeats, suffix_sort
+from moodgrid.llm.repeats import _compare_regions, remove_repeats, suffix_sort
 from moodgrid.llm.rules import judge_quality
 from moodgrid.llm.secrets import find_secrets
 from moodgrid.llm.simhash import near_duplicates, near_links
@@ -246,3 +246,14 @@ def test_repeated_rows_and_null_ids(spark):
     assert [(r.doc_id, r.component_id) for r in groups] == [(None, 7), (1, 1), (1, 1), (7, 7)]
     left = remove_repeats(docs).select("doc_id", "n_removed").orderBy("doc_id").collect()
     assert [tuple(r) for r in left] == [(None, 60), (1, 0), (1, 0), (7, 0)]
+
+
+def test_regions_match_by_their_full_hash():
+    import numpy as np
+    import pyarrow as pa
+    region = np.array([5 << 32 | 1, 5 << 32 | 2, 5 << 32 | 1])
+    rows = pa.RecordBatch.from_pydict({
+        "gram": np.full(3, 9), "region": region, "number": np.zeros(3, np.int32), "doc": np.array([1, 2, 3]),
+        "part": np.zeros(3, np.int32), "known": np.zeros(3, bool)})
+    (out,) = _compare_regions([rows])
+    assert {d: g for d, g in zip(out["doc"].to_pylist(), out["gram"].to_pylist())} == {1: 9, 2: 9, 3: None}
