@@ -298,10 +298,12 @@ def _remove(window: int):
                 if mine is not None and len(mine):
                     asked = mine.field("tag").to_numpy()
                     own = tags[bounds[i]:bounds[i + 1]]
+                    # Rows with one id get each other's marks; those of regions that this text lacks are not its own.
                     order = np.argsort(own)
-                    place = order[np.minimum(np.searchsorted(own, asked, sorter=order), len(own) - 1)] if len(own) else []
+                    place = np.searchsorted(own, asked, sorter=order)
+                    held = np.isin(asked, own)
                     change = np.zeros(len(body) + 1, np.int64)
-                    for r, bits in zip(place, mine.field("windows").to_numpy().view(np.uint64)):
+                    for r, bits in zip(order[place[held]], mine.field("windows").to_numpy().view(np.uint64)[held]):
                         r += bounds[i]
                         windows = np.arange(count[r], dtype=np.uint64)
                         at = first[r] + np.flatnonzero(bits >> windows & np.uint64(1))
@@ -331,8 +333,10 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     if not ANCHOR <= window < ANCHOR + 63:
         raise ValueError(f"window must be from {ANCHOR} to {ANCHOR + 62} bytes")
     no_id = F.lit(2 ** 63 - 1)
-    texts = docs.select(F.coalesce(F.col(doc_id).cast("bigint"), no_id).alias("doc"), F.lit(0).alias("part"),
-                        F.col(text).alias("text"))
+    known_id = F.col(doc_id).cast("bigint").isNotNull()
+    # Texts without an id share one, and are told apart by `part` so that they don't meet in one task.
+    texts = docs.select(F.coalesce(F.col(doc_id).cast("bigint"), no_id).alias("doc"),
+                        F.when(known_id, F.lit(0)).otherwise(F.hash(text)).alias("part"), F.col(text).alias("text"))
     rows = texts.mapInArrow(
         _anchor_rows(window), "gram bigint, region bigint, number int, doc bigint, part int, known boolean")
     marks = _stored(rows.repartition("gram").sortWithinPartitions("gram").mapInArrow(

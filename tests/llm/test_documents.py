@@ -248,6 +248,16 @@ def test_repeated_rows_and_null_ids(spark):
     assert [tuple(r) for r in left] == [(None, 60), (1, 0), (1, 0), (7, 0)]
 
 
+def test_rows_with_one_id_keep_their_own_text(spark):
+    rng = random.Random(11)
+    shared, *own = (prose(rng, 30) for _ in range(6))
+    texts = [shared, shared + own[0], own[1], own[2] + shared, own[3], own[4]]
+    got = remove_repeats(table(spark, texts, [1, 2, 2, None, None, None])).select("n_bytes", "n_removed").collect()
+    size = lambda t: len(t.encode())
+    assert sorted(map(tuple, got)) == sorted((size(t), size(shared) if shared in t[1:] or t.startswith(shared + own[0]) else 0)
+                                             for t in texts)
+
+
 def test_regions_match_by_their_full_hash():
     import numpy as np
     import pyarrow as pa
