@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from moodgrid.session import new_run_dir
+
 # Texts turned into Python objects at a time; a batch can hold many megabytes.
 SLICE_ROWS = 256
 
@@ -78,3 +80,11 @@ def byte_blocks(texts: pa.Array, limit: int = 1 << 18) -> Iterator[tuple[np.ndar
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1)
         yield data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
         row = end
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """`df` written to the shared folder and read back, so that a lost
+    executor never repeats what led to it."""
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -1,6 +1,7 @@
 """Plain Python statements of what the operators return."""
 
 import re
+from hashlib import sha256
 
 import xxhash
 
@@ -62,3 +63,41 @@ def contamination(text, items, window):
                     hit.update(range(at, at + len(part)))
                     found.add(item)
     return len(words), len(hit), sorted(found)
+
+
+def merkle(groups):
+    """(subroots, root, siblings from the leaf up, left to right) for lists of leaves."""
+    def hashed(*parts):
+        return sha256("".join(parts).encode()).hexdigest()
+
+    def tree(level):
+        paths, at = [[] for _ in level], list(range(len(level)))
+        while len(level) > 1:
+            for path, place in zip(paths, at):
+                path.append(level[place ^ 1] if place ^ 1 < len(level) else "")
+            level = [hashed(*level[i:i + 2]) for i in range(0, len(level), 2)]
+            at = [place >> 1 for place in at]
+        return level[0], paths
+
+    trees = [tree(leaves) for leaves in groups]
+    root, above = tree([subroot for subroot, _ in trees])
+    return [subroot for subroot, _ in trees], root, [["".join(p + top) for p in paths] for (_, paths), top in zip(trees, above)]
+
+
+def prefixes(conversations):
+    """{(smallest member, depth): the node's other columns} for {id: [(role, text)]}."""
+    members, below = {}, {}
+    for c, turns in conversations.items():
+        for depth in range(len(turns) + 1):
+            members.setdefault(tuple(turns[:depth]), []).append(c)
+            below.setdefault(tuple(turns[:depth]), set())
+            if depth:
+                below[tuple(turns[:depth - 1])].add(tuple(turns[:depth]))
+    leaves, saved, out = {}, {}, {}
+    for node in sorted(members, key=len, reverse=True):
+        leaves[node] = sum(leaves[n] for n in below[node]) or 1
+        saved[node] = sum(saved[n] for n in below[node]) + (len(members[node]) - 1) * len(node[-1][1].encode() if node else b"")
+        ends = ",".join(str(c) for c in sorted(members[node]) if len(conversations[c]) == len(node))
+        out[min(members[node]), len(node)] = (min(members[node[:-1]]) if node else None, len(members[node]), len(below[node]),
+                                              leaves[node], saved[node], sha256(ends.encode()).hexdigest())
+    return out
