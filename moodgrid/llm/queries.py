@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from moodgrid.llm.contamination import mark_contamination
 from moodgrid.llm.languages import identify_language
 from moodgrid.llm.licenses import find_licenses
+from moodgrid.llm.minhash import near_duplicate_sets
 from moodgrid.llm.perplexity import classify_quality
 from moodgrid.llm.pieces import encode_pieces
 from moodgrid.llm.pseudonyms import pseudonymise
@@ -121,3 +122,10 @@ def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of every document under a model of the texts labelled good."""
     trusted = table(spark, folder, "labels").filter("quality = 1")
     return classify_quality(table(spark, folder, "documents"), trusted).select("doc_id", "lang", "quality.*")
+
+
+def documents_alike(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every document: documents with 85% of their
+    three-word shingles in common are linked, and one of each group is kept."""
+    found = near_duplicate_sets(table(spark, folder, "documents"), percent=85)
+    return found.withColumn("kept", F.col("component_id") == F.col("doc_id"))

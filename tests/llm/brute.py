@@ -101,3 +101,21 @@ def prefixes(conversations):
         out[min(members[node]), len(node)] = (min(members[node[:-1]]) if node else None, len(members[node]), len(below[node]),
                                               leaves[node], saved[node], sha256(ends.encode()).hexdigest())
     return out
+
+
+def shingles(text):
+    """Distinct three-word shingles, or the whole of a shorter text."""
+    words = re.findall(BLANK, lower(text))
+    return {tuple(words[i:i + 3]) for i in range(max(1, len(words) - 2))} if words else set()
+
+
+def alike(texts, percent):
+    """Smallest id reachable, for {id: text}."""
+    sets = {i: shingles(t) for i, t in texts.items()}
+    group = {i: i for i in texts}
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and sets[b]
+             and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    while any(group[a] != group[b] for a, b in links):
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return {i: (len(sets[i]), group[i]) for i in texts}
