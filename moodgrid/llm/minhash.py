@@ -8,10 +8,10 @@ a whole band of coordinates fall into one bucket and are compared by their full
 shingle sets.
 
 Documents with equal sets count as one throughout.  A bucket isn't compared
-all against all: its members are compared with a few centres, what is found
-alike is joined, and only buckets that still hold members of different groups
-go on, with more and new centres.  A bucket is done when all its members are in
-one group or each has been a centre, so no link is lost.
+all against all: its members are compared with one centre first, and what is
+alike is joined.  Only buckets that still hold different groups go on.  Their
+members outside the centre's group are compared with all others, many at a time
+by one matrix product of two blocks of sets, so no link is lost.
 """
 
 from __future__ import annotations
@@ -22,14 +22,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodgrid.llm.simhash import join_roots
 from moodgrid.llm.texts import SLICE_ROWS, release_memory, stored
 from moodgrid.operators.graph import connected_components
+from moodgrid.session import checked_broadcast
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 SHINGLE = 3
 ROWS, BANDS = 5, 32  # at a similarity of 0.85, all bands miss once in 10^8 pairs
 CHUNK = 1 << 14  # shingles at a time
-MORE_CENTRES = 16  # times as many in each round
+BLOCK = 1 << 18  # shingles on either side of a comparison
+COLUMNS = 1 << 12  # shingles compared at a time
 
 
 def _mix(x: np.ndarray, one: int, two: int) -> np.ndarray:
@@ -98,12 +101,6 @@ def _sets(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(digests[:, 0]), pa.array(digests[:, 1]), shingles], ["a", "b", "shingles"])
 
 
-def _alike(one: Column, two: Column, percent: int) -> Column:
-    """Whether two sets share at least `percent` of what they hold together."""
-    both = F.size(F.array_intersect(one, two))
-    return 100 * both >= percent * (F.size(one) + F.size(two) - both)
-
-
 def _own_shingles(sets: DataFrame) -> DataFrame:
     """(node, own): how many of a set's shingles no other set has."""
     holders = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
@@ -111,46 +108,101 @@ def _own_shingles(sets: DataFrame) -> DataFrame:
     return holders.filter("sets = 1").groupBy("node").agg(F.count("*").alias("own"))
 
 
-def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
-    """(vertex, component) of all nodes with a link to another one, if any.
+def _open(members: DataFrame, groups: DataFrame | None, percent: int) -> DataFrame:
+    """Members of buckets that still join different groups, with their `part`.
 
-    `members` has band, node, n (the size of the node's set) and own.  Shingles
-    that no other set has are in no intersection, which rules out most pairs
-    that aren't alike before their sets are fetched.
-    """
-    groups, links, tested, centres = None, None, None, 1
+    Left out are members that hold too many shingles of their own to be like
+    any other in the bucket."""
+    live = members.withColumn("part", F.col("node")) if groups is None else members.join(
+        groups.withColumnRenamed("vertex", "node"), "node", "left").select(
+        *members.columns, F.coalesce("component", "node").alias("part"))
+    mixed = live.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.min("own").alias("least"))
+    return (live.join(mixed.filter("low < high"), "band")
+            .filter(100 * (F.col("n") - F.col("own")) >= percent * (F.col("n") + F.col("least"))).select(*members.columns, "part"))
+
+
+def _centres(members: DataFrame) -> DataFrame:
+    """For each bucket the set with the fewest shingles of its own: of copies
+    with changes, it is nearest to all others."""
+    return members.groupBy("band").agg(F.min(F.struct("own", "node", "n", "part")).alias("c")).select(
+        "band", F.col("c.node").alias("centre"), F.col("c.n").alias("m"), F.col("c.own").alias("lone"), F.col("c.part").alias("inner"))
+
+
+def _star_links(members: DataFrame, centres: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(u, v): members of a bucket that are like its centre."""
     n, own = F.col("n"), F.col("own")
-    while True:
-        if groups is None:
-            live = members.withColumn("part", F.col("node"))
-        else:
-            live = members.join(groups.withColumnRenamed("vertex", "node"), "node", "left").select(
-                *members.columns, F.coalesce("component", "node").alias("part"))
-        mixed = live.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.min("own").alias("least"))
-        live = stored(live.join(mixed.filter("low < high"), "band").filter(100 * (n - own) >= percent * (n + F.col("least")))
-                      .select(*members.columns, "part"), "minhash/members")
-        if live.isEmpty():
-            return groups
-        chosen = stored(live.groupBy("band", F.pmod(F.xxhash64("node"), F.lit(centres)).alias("deal")).agg(
-            F.min(F.struct("own", "node", "n", "part")).alias("c")).select(
-            F.col("band").alias("bucket"), F.col("c.node").alias("centre"), F.col("c.n").alias("m"), F.col("c.own").alias("lone"),
-            F.col("c.part").alias("other")), "minhash/centres")
-        both = F.least(n - own, F.col("m") - F.col("lone"))
-        near = (F.col("part") != F.col("other")) & (100 * both >= percent * (both + own + F.col("lone"))) & (
-            100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
-        pairs = live.join(chosen, (F.col("band") == F.col("bucket")) & near).select(
-            F.least("node", "centre").alias("u"), F.greatest("node", "centre").alias("v")).distinct()
-        pairs = stored(pairs if tested is None else pairs.join(tested, ["u", "v"], "left_anti"), "minhash/pairs")
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        found = (pairs.join(sets.select(F.col("node").alias("v"), F.col("shingles").alias("two")), "v")
-                 .join(sets.select(F.col("node").alias("u"), F.col("shingles").alias("one")), "u")
-                 .filter(_alike(F.col("one"), F.col("two"), percent)).select("u", "v"))
-        found = stored(found, "minhash/links")
-        links = found if links is None else links.unionByName(found)
-        groups = stored(connected_components(links, "u", "v"), "minhash/groups")
-        members = live.drop("part").join(chosen.select(F.col("bucket").alias("band"), F.col("centre").alias("node")),
-                                         ["band", "node"], "left_anti")
-        centres *= MORE_CENTRES
+    both = F.least(n - own, F.col("m") - F.col("lone"))
+    pairs = (members.join(centres, "band").filter(F.col("node") != F.col("centre"))
+             .filter((100 * both >= percent * (both + own + F.col("lone"))) & (100 * F.least("n", "m") >= percent * F.greatest("n", "m")))
+             .select(F.col("node").alias("v"), F.col("centre").alias("u")).distinct())
+    found = (pairs.join(sets.select(F.col("node").alias("v"), F.col("shingles").alias("two")), "v")
+             .join(sets.select(F.col("node").alias("u"), F.col("shingles").alias("one")), "u"))
+    shared = F.size(F.array_intersect("one", "two"))
+    return found.filter(100 * shared >= percent * (F.size("one") + F.size("two") - shared)).select("u", "v")
+
+
+def _compare(percent: int, sets: pa.Table) -> pa.Table:
+    """Links that connect what is alike among some sets of different parts."""
+    nodes, first = np.unique(sets["node"].to_numpy(), return_index=True)
+    part = sets["part"].to_numpy()[first]
+    lists = sets["shingles"].take(pa.array(first)).combine_chunks()
+    sizes = lists.value_lengths().to_numpy()
+    _, column, holders = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    row, place = np.repeat(np.arange(len(nodes)), sizes), np.cumsum(holders > 1) - 1
+    row, column = row[holders[column] > 1], place[column[holders[column] > 1]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = np.zeros((len(nodes), len(nodes)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        a, b = np.searchsorted(column, [start, start + COLUMNS])
+        has = np.zeros((len(nodes), min(COLUMNS, int(column[-1]) + 1 - start)), np.float32)
+        has[row[a:b], column[a:b] - start] = 1
+        shared += has @ has.T
+    one, two = np.nonzero(np.triu(100 * shared >= percent * (sizes[:, None] + sizes - shared), 1) & (part[:, None] != part))
+    roots = join_roots(np.arange(len(nodes)), one, two)
+    linked = np.flatnonzero(roots != np.arange(len(roots)))
+    return pa.table({"u": nodes[roots[linked]], "v": nodes[linked]})
+
+
+def _block_links(members: DataFrame, centres: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(u, v): links that connect all alike members of a bucket.
+
+    Most of a large bucket is in one group by now, and only the others must be
+    compared, with each other and with it.  Both sides are dealt into blocks of
+    about BLOCK shingles, and a task compares two blocks."""
+    rows = members.join(centres.select("band", "inner"), "band").withColumn("outer", F.col("part") != F.col("inner")).drop("inner")
+    size = lambda side: F.ceil(F.sum(F.when(side, F.col("n")).otherwise(0)) / BLOCK)
+    buckets = rows.groupBy("band").agg(size(F.col("outer")).alias("outer_blocks"), size(~F.col("outer")).alias("inner_blocks"),
+                                       F.count("*").alias("k"), F.bit_xor(F.xxhash64("node")).alias("same"))
+    # Buckets with equal members need one comparison.
+    buckets = buckets.groupBy("k", "same", "outer_blocks", "inner_blocks").agg(F.min("band").alias("band")).drop("same", "k")
+    own = lambda blocks: F.pmod(F.xxhash64("node"), F.greatest(F.col(blocks), F.lit(1)))
+    upto = lambda blocks: F.when(F.col(blocks) > 0, F.sequence(F.lit(0).cast("bigint"), F.col(blocks) - 1)).otherwise(F.array().cast("array<bigint>"))
+    mine = own("outer_blocks")
+    meets = F.when(F.col("outer"), F.concat(
+        F.transform(upto("outer_blocks"), lambda q: F.struct(F.least(mine, q).alias("i"), F.greatest(mine, q).alias("j"))),
+        F.transform(upto("inner_blocks"), lambda q: F.struct(mine.alias("i"), (-1 - q).alias("j")))
+    )).otherwise(F.transform(upto("outer_blocks"), lambda q: F.struct(q.alias("i"), (-1 - own("inner_blocks")).alias("j"))))
+    dealt = rows.join(buckets, "band").select("band", "node", "part", F.explode(meets).alias("pair")).select("band", "node", "part", "pair.*")
+
+    def compare(block: pa.Table) -> pa.Table:
+        return _compare(percent, block)
+
+    return dealt.join(sets, "node").groupBy("band", "i", "j").applyInArrow(compare, "u bigint, v bigint")
+
+
+def _groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(vertex, component) of all nodes with a link to another one.
+
+    `members` has band, node, n (the size of the node's set) and own."""
+    live = stored(_open(members, None, percent), "minhash/members")
+    centres = stored(_centres(live), "minhash/centres")
+    links = stored(_star_links(live, centres, sets, percent), "minhash/star-links")
+    groups = stored(connected_components(links, "u", "v"), "minhash/star-groups")
+    rest = live.drop("part").join(centres.select("band", F.col("centre").alias("node")), ["band", "node"], "left_anti")
+    rest = stored(_open(rest, groups, percent), "minhash/rest")
+    more = stored(_block_links(rest, _centres(rest), sets, percent), "minhash/block-links")
+    return groups if more.isEmpty() else stored(connected_components(links.unionByName(more), "u", "v"), "minhash/groups")
 
 
 def near_duplicate_sets(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", percent: int = 85) -> DataFrame:
@@ -172,17 +224,15 @@ def near_duplicate_sets(docs: DataFrame, text: str = "text", doc_id: str = "doc_
     shared = members.groupBy("band").agg(F.count("*").alias("k")).filter("k > 1").select("band")
     members = stored(members.join(shared, "band"), "minhash/candidates")
     wanted = stored(nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "a", "b", "first"), "minhash/wanted")
-    rows = source.join(wanted.select("first").distinct(), source["doc_id"].eqNullSafe(F.col("first")), "left_semi")
+    firsts = checked_broadcast(wanted.select("first", F.lit(True).alias("found")).distinct())
+    rows = source.join(firsts, source["doc_id"].eqNullSafe(F.col("first"))).select(F.when(F.col("found"), F.col("text")).alias("text"))
     sets = stored(rows.select(F.arrow_udf(_sets, "a bigint, b bigint, shingles array<bigint>")("text").alias("s")).select("s.*")
                   .join(wanted, ["a", "b"]).groupBy("node").agg(F.first("shingles").alias("shingles")), "minhash/sets")
     members = members.join(stored(_own_shingles(sets), "minhash/own"), "node", "left").select(
         "band", "node", "n", F.coalesce("own", F.lit(0)).alias("own"))
-    groups = _links(members, sets, percent)
-    if groups is None:
-        joined = nodes.select("a", "b", F.col("first").alias("component"))
-    else:
-        roots = nodes.join(groups, nodes["node"] == groups["vertex"], "left").select(
-            "a", "b", "first", F.coalesce("component", "node").alias("root"))
-        joined = roots.join(roots.groupBy("root").agg(F.min("first").alias("component")), "root").select("a", "b", "component")
+    groups = _groups(members, sets, percent)
+    roots = nodes.join(groups, nodes["node"] == groups["vertex"], "left").select(
+        "a", "b", "first", F.coalesce("component", "node").alias("root"))
+    joined = roots.join(roots.groupBy("root").agg(F.min("first").alias("component")), "root").select("a", "b", "component")
     return sketches.join(joined, ["a", "b"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))

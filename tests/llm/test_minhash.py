@@ -3,7 +3,9 @@
 import random
 
 import numpy as np
+import pytest
 
+from moodgrid.llm import minhash
 from moodgrid.llm.minhash import near_duplicate_sets, shingle_set, signature
 from tests.llm import brute
 
@@ -22,11 +24,13 @@ def changed(rng, words, n):
     return " ".join(words)
 
 
-def test_links_of_all_pairs(spark):
+@pytest.mark.parametrize("block", [minhash.BLOCK, 700])
+def test_links_of_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(minhash, "BLOCK", block)
     rng = random.Random(8)
     bases = [[f"Word{rng.randrange(5000)}" for _ in range(n)] for n in (60, 200, 400)]
     texts = [None, "", " \n", "one", "ONE", "one two", "one two three", "a a a a a", "a a a"]
-    texts += [changed(rng, b, int(len(b) * share)) for b in bases for share in [0, 0, .01, .02, .02, .025, .03, .04, .05, .1] * 3]
+    texts += [changed(rng, b, int(len(b) * share)) for b in bases for share in [0, 0, .01, .02, .02, .025, .03, .03, .035, .04, .05, .1] * 4]
     chain = bases[1]
     for _ in range(6):  # each is like the one before, the last isn't like the first
         chain = changed(rng, chain, 4).split()
