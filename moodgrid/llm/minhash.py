@@ -16,10 +16,12 @@ by one matrix product of two blocks of sets, so no link is lost.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodgrid.llm.simhash import join_roots
@@ -77,28 +79,35 @@ def band_keys(coordinates: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _sketch(texts: pa.Array) -> pa.Array:
-    release_memory()
-    sizes, digests, keys = [], [], []
-    for i in range(0, len(texts), SLICE_ROWS):
-        for text in texts.slice(i, SLICE_ROWS).to_pylist():
-            shingles = shingle_set(text or "")
-            sizes.append(len(shingles))
-            digests.append(np.frombuffer(xxhash.xxh3_128_digest(shingles.tobytes()), np.int64))
-            keys.append(band_keys(signature(shingles)) if len(shingles) else np.empty(0, np.int64))
-    a, b = np.array(digests, np.int64).reshape(-1, 2).T
-    ends = np.r_[0, np.cumsum([len(k) for k in keys])].astype(np.int32)
-    bands = pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int64), *keys]))
-    return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(a), pa.array(b), bands], ["n", "a", "b", "bands"])
+def _by_slices(convert, result: str):
+    """Column function running `convert` on a few texts at a time; null reads as empty."""
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            release_memory()
+            for i in range(0, len(texts), SLICE_ROWS):
+                yield convert([shingle_set(t or "") for t in texts.slice(i, SLICE_ROWS).to_pylist()])
+
+    return F.arrow_udf(run, result)
+
+
+def _lists(arrays: list[np.ndarray]) -> pa.Array:
+    ends = np.r_[0, np.cumsum([len(a) for a in arrays])].astype(np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate(arrays).view(np.int64))
+
+
+def _digests(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The 128-bit hash of each set in two halves."""
+    return tuple(np.array([np.frombuffer(xxhash.xxh3_128_digest(s.tobytes()), np.int64) for s in sets]).T.copy())
+
+
+def _sketch(sets: list[np.ndarray]) -> pa.Array:
+    bands = [band_keys(signature(s)) if len(s) else s.view(np.int64) for s in sets]
+    return pa.StructArray.from_arrays([pa.array([len(s) for s in sets], pa.int64()), *_digests(sets), _lists(bands)],
+                                      ["n", "a", "b", "bands"])
 
 
-def _sets(texts: pa.Array) -> pa.Array:
-    release_memory()
-    found = [shingle_set(t or "") for i in range(0, len(texts), SLICE_ROWS) for t in texts.slice(i, SLICE_ROWS).to_pylist()]
-    ends = np.r_[0, np.cumsum([len(s) for s in found])].astype(np.int32)
-    digests = np.array([np.frombuffer(xxhash.xxh3_128_digest(s.tobytes()), np.int64) for s in found], np.int64).reshape(-1, 2)
-    shingles = pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64))
-    return pa.StructArray.from_arrays([pa.array(digests[:, 0]), pa.array(digests[:, 1]), shingles], ["a", "b", "shingles"])
+def _named_sets(sets: list[np.ndarray]) -> pa.Array:
+    return pa.StructArray.from_arrays([*_digests(sets), _lists(sets)], ["a", "b", "shingles"])
 
 
 def _own_shingles(sets: DataFrame) -> DataFrame:
@@ -215,7 +224,7 @@ def near_duplicate_sets(docs: DataFrame, text: str = "text", doc_id: str = "doc_
     row but never name a component of documents with ids.
     """
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    sketches = stored(source.select("doc_id", F.arrow_udf(_sketch, "n bigint, a bigint, b bigint, bands array<bigint>")("text").alias("s"))
+    sketches = stored(source.select("doc_id", _by_slices(_sketch, "n bigint, a bigint, b bigint, bands array<bigint>")("text").alias("s"))
                       .select("doc_id", "s.*"), "minhash/sketches")
     nodes = stored(sketches.filter("n > 0").groupBy("a", "b").agg(
         F.min("doc_id").alias("first"), F.max("n").alias("n"), F.first("bands").alias("bands"))
@@ -226,7 +235,7 @@ def near_duplicate_sets(docs: DataFrame, text: str = "text", doc_id: str = "doc_
     wanted = stored(nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "a", "b", "first"), "minhash/wanted")
     firsts = checked_broadcast(wanted.select("first", F.lit(True).alias("found")).distinct())
     rows = source.join(firsts, source["doc_id"].eqNullSafe(F.col("first"))).select(F.when(F.col("found"), F.col("text")).alias("text"))
-    sets = stored(rows.select(F.arrow_udf(_sets, "a bigint, b bigint, shingles array<bigint>")("text").alias("s")).select("s.*")
+    sets = stored(rows.select(_by_slices(_named_sets, "a bigint, b bigint, shingles array<bigint>")("text").alias("s")).select("s.*")
                   .join(wanted, ["a", "b"]).groupBy("node").agg(F.first("shingles").alias("shingles")), "minhash/sets")
     members = members.join(stored(_own_shingles(sets), "minhash/own"), "node", "left").select(
         "band", "node", "n", F.coalesce("own", F.lit(0)).alias("own"))
