@@ -211,7 +211,12 @@ def volume_spikes(m: DataFrame, min_history: int = 96, window: int = 672,
                   z_limit: float = 3.0) -> DataFrame:
     """Buckets whose matched rows exceed the trailing week's mean by more
     than `z_limit` sample deviations, on the dense per-asset bucket grid."""
-    b = bucket_counts(m).select("asset", "__time", "posts")
+    return bucket_spikes(bucket_counts(m), min_history, window, z_limit)
+
+
+def bucket_spikes(counts: DataFrame, min_history: int = 96, window: int = 672, z_limit: float = 3.0) -> DataFrame:
+    """volume_spikes from counts that bucket_counts made."""
+    b = counts.select("asset", "__time", "posts")
     spans = b.groupBy("asset").agg(F.min("__time").alias("lo"), F.max("__time").alias("hi"))
     dense = bucket_grid(spans, "15 minutes").join(b, ["asset", "__time"], "left").select(
         "asset", "__time", F.coalesce("posts", F.lit(0)).cast("long").alias("v"))
