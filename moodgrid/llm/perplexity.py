@@ -1,24 +1,26 @@
 """Quality classification by perplexity under a model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model of four-symbol
-sequences.  Bytes fall into 64 symbols (case-folded letters, digits, each
-punctuation mark, three groups of non-ASCII bytes), so there are at most 2^24
-sequences and the finished model has a fixed greatest size, while its counts
-come from all trusted text.  A document is rejected when its perplexity is
-above the quantile that trusted documents of its language stay below.
+The model is an interpolated modified Kneser-Ney model of word pairs whose
+counts grow with the trusted text (`wordmodel`).  Below the words lies one of
+their spelling, of four-symbol sequences, which judges words never seen.  For it
+bytes fall into 64 symbols (case-folded letters, digits, each punctuation mark,
+three groups of non-ASCII bytes), so it has a fixed greatest size.  A document
+is rejected when its perplexity is above the quantile that trusted documents of
+its language stay below.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodgrid.llm.texts import byte_blocks, free_name
+from moodgrid.llm.wordmodel import discount, discounts, pair_counts, score_by_words, word_model
 from moodgrid.session import new_run_dir
 
 ORDER = 4
@@ -83,12 +85,7 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
         if length < ORDER:
             keep = (1 << BITS * length) - 1
             level = level.groupBy(F.col("gram").bitwiseAND(keep).alias("gram")).agg(F.count("*").alias("n"))
-        have = level.agg(*[F.count_if(F.col("n") == i).alias(f"n{i}") for i in (1, 2, 3, 4)]).first()
-        n1, n2, n3, n4 = (max(1, x or 0) for x in have)
-        rate = n1 / (n1 + 2 * n2)
-        off = [min(max(d, 0.05), i + 0.95) for i, d in enumerate(
-            (1 - 2 * rate * n2 / n1, 2 - 3 * rate * n3 / n2, 3 - 4 * rate * n4 / n3))]
-        cut = F.when(F.col("n") == 1, off[0]).when(F.col("n") == 2, off[1]).otherwise(off[2])
+        cut = discount(discounts(level))
         context = F.shiftright("gram", BITS)
         left = level.groupBy(context.alias("context")).agg(
             F.sum("n").alias("total"), (F.sum(cut) / F.sum("n")).alias("backoff"))
@@ -131,69 +128,66 @@ def surprise_table(rows: dict[int, tuple[np.ndarray, ...]]) -> np.ndarray:
     return np.negative(table, out=table)
 
 
-def surprise(rows: dict, text: Column, prior_bits: float, prior_length: int) -> Column:
-    """Mean bits per symbol of a text; short texts lean towards `prior_bits`."""
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bits = surprise_table(rows)
-        for texts in batches:
-            yield score_batch(bits, texts)
+def speller(rows: dict[int, tuple[np.ndarray, ...]]) -> Callable:
+    """Function giving the bits of every byte of consecutive texts and whether
+    it counts: the first three of a text have nothing before them."""
+    table = surprise_table(rows)
 
-    def score_batch(bits: np.ndarray, texts: pa.Array) -> pa.Array:
-        parts = [np.zeros(0)]
-        for data, offsets in byte_blocks(texts):
-            sums, used = np.zeros(len(offsets) - 1), np.zeros(len(offsets) - 1)
-            inside = np.flatnonzero(np.diff(offsets))
-            if len(data) >= ORDER:
-                within = np.concatenate([np.zeros(ORDER - 1, bool), _within(offsets)])
-                cost = np.concatenate([np.zeros(ORDER - 1, np.float32), bits[sequences(data)]]) * within
-                sums[inside] = np.add.reduceat(cost, offsets[:-1][inside], dtype=np.float64)
-                used[inside] = np.add.reduceat(within, offsets[:-1][inside], dtype=np.int64)
-            with np.errstate(invalid="ignore"):  # no symbols and no prior: not a number
-                parts.append((sums + prior_bits * prior_length) / (used + prior_length))
-        return pa.array(np.concatenate(parts))
+    def spell(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if len(data) < ORDER:
+            return np.zeros(len(data), np.float32), np.zeros(len(data), bool)
+        counted = np.append(np.zeros(ORDER - 1, bool), _within(offsets))
+        return np.append(np.zeros(ORDER - 1, np.float32), table[sequences(data)]) * counted, counted
 
-    return F.arrow_udf(score, "double")(text)
+    return spell
 
 
 def classify_quality(docs: DataFrame, trusted: DataFrame, text: str = "text", doc_id: str = "doc_id",
                      language: str = "lang", out: str = "quality", quantile: float = 0.99, margin: float = 0.1,
-                     min_trusted: int = 50, prior_length: int = 100) -> DataFrame:
-    """`docs` with a struct column `out` (replaced if it exists).
+                     min_trusted: int = 50, prior_length: int = 100, held_out: int = 5, keep_text: bool = True) -> DataFrame:
+    """`docs` with a struct column `out` (replaced if it exists), without their
+    text if `keep_text` is false.
 
     `trusted` names the ids of documents (column `doc_id`) whose text is good.
     Fields: perplexity per symbol; threshold, the trusted documents' quantile
     for the document's language plus `margin` (a share of it); kept.
 
-    A language with fewer than `min_trusted` trusted documents, and a null
-    one, uses the quantile over all languages.  Texts under four bytes and null
-    ones have the trusted average and are kept.  Without trusted text
-    everything is kept and the perplexity is null.
+    One in `held_out` trusted documents, by a hash of the id, sets thresholds; the
+    others are what the model counts.  A language with fewer than `min_trusted`
+    of the former, and a null one, uses the quantile over all languages.  Texts
+    under four bytes and null ones have the trusted average and are kept.
+    Without trusted text everything is kept and the perplexity is null.
     """
     ids = checked_ids(trusted.select(F.col(doc_id)).filter(F.col(doc_id).isNotNull()).distinct())
-    good = docs.join(ids, doc_id, "left_semi")
-    model = _stored(kneser_ney(_stored(sequence_counts(good, text), "counts")), "model")
-    if model.isEmpty():
+    judge = F.pmod(F.xxhash64(doc_id), F.lit(held_out)) == 0
+    good = docs.join(ids.filter(~judge), doc_id, "left_semi")
+    letters = _stored(kneser_ney(_stored(sequence_counts(good, text), "counts")), "model")
+    given = [c for c in docs.columns if keep_text or c != text]
+    kept = [*[c for c in given if c != out], out]
+    if letters.isEmpty():
         nothing = F.lit(None).cast("double")
         return docs.withColumn(out, F.struct(nothing.alias("perplexity"), nothing.alias("threshold"),
-                                             F.lit(True).alias("kept")))
-    rows = model_rows(model)
-    per_text = good.select(F.col(language).alias("_language"),
-                           surprise(rows, F.col(text), 0.0, 0).alias("bits")).filter(~F.isnan("bits"))
-    per_text = _stored(per_text, "trusted-bits")
-    mean = per_text.agg(F.avg("bits")).first()[0] or float(BITS)
-    bits = F.col("bits")
-    limit = F.percentile_approx(bits, quantile, 10_000)
-    everywhere = per_text.agg(limit).first()[0] or float(BITS)
-    name, highest = free_name(docs, "_language"), free_name(docs, "_limit")
+                                             F.lit(True).alias("kept"))).select(*kept)
+    rows = model_rows(letters)
+    words = _stored(word_model(_stored(pair_counts(good, text), "pairs")), "words")
+    found = free_name(docs, "_found")
+    scored = _stored(score_by_words(docs, text, words, lambda: speller(rows), found).select(*given, found), "scored")
+
+    bits = F.col(found)["bits"] / F.col(found)["symbols"]
+    per_text = scored.join(ids.filter(judge), doc_id, "left_semi").filter(F.col(found)["symbols"] > 0).select(
+        F.col(language).alias("_language"), bits.alias("bits"))
+    limit = F.percentile_approx("bits", quantile, 10_000)
+    mean, everywhere = (x or float(BITS) for x in per_text.agg(F.avg("bits"), limit).first())
+    name, highest = free_name(scored, "_language"), free_name(scored, "_limit")
     limits = _stored(per_text.filter("_language is not null").groupBy(F.col("_language").alias(name)).agg(
         limit.alias(highest), F.count("*").alias("trusted")).filter(F.col("trusted") >= min_trusted)
         .select(name, highest), "limits")
-    scored = docs.withColumn(out, surprise(rows, F.col(text), mean, prior_length)).join(
-        limits, F.col(language) == limits[name], "left")
+    scored = scored.join(limits, F.col(language) == limits[name], "left")
+    bits = (F.col(found)["bits"] + mean * prior_length) / (F.col(found)["symbols"] + prior_length)
     highest = F.coalesce(highest, F.lit(everywhere)) * (1 + margin)
     return scored.withColumn(out, F.struct(
-        F.pow(F.lit(2.0), out).alias("perplexity"), F.pow(F.lit(2.0), highest).alias("threshold"),
-        (F.col(out) <= highest).alias("kept"))).select(*docs.columns, *([] if out in docs.columns else [out]))
+        F.pow(F.lit(2.0), bits).alias("perplexity"), F.pow(F.lit(2.0), highest).alias("threshold"),
+        (bits <= highest).alias("kept"))).select(*kept)
 
 
 def checked_ids(ids: DataFrame, limit: int = 2_000_000) -> DataFrame:

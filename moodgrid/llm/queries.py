@@ -121,7 +121,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of every document under a model of the texts labelled good."""
     trusted = table(spark, folder, "labels").filter("quality = 1")
-    return classify_quality(table(spark, folder, "documents"), trusted).select("doc_id", "lang", "quality.*")
+    docs = table(spark, folder, "documents").select("doc_id", "lang", "text")
+    return classify_quality(docs, trusted, keep_text=False).select("doc_id", "lang", "quality.*")
 
 
 def documents_alike(spark: SparkSession, folder: str) -> DataFrame:
