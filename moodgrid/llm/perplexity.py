@@ -20,8 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodgrid.llm.texts import byte_blocks, free_name
-from moodgrid.llm.wordmodel import discount, discounts, pair_counts, score_by_words, word_model
-from moodgrid.session import new_run_dir
+from moodgrid.llm.wordmodel import discount, discounts, pair_counts, score_by_words, stored_lean, word_model
 
 ORDER = 4
 BITS = 6  # per symbol
@@ -169,9 +168,9 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, text: str = "text", do
         return docs.withColumn(out, F.struct(nothing.alias("perplexity"), nothing.alias("threshold"),
                                              F.lit(True).alias("kept"))).select(*kept)
     rows = model_rows(letters)
-    words = _stored(word_model(_stored(pair_counts(good, text), "pairs")), "words")
+    words = word_model(_stored(pair_counts(good, text), "pairs"))
     found = free_name(docs, "_found")
-    scored = _stored(score_by_words(docs, text, words, lambda: speller(rows), found).select(*given, found), "scored")
+    scored = score_by_words(docs, text, words, lambda: speller(rows), found, given)
 
     bits = F.col(found)["bits"] / F.col(found)["symbols"]
     per_text = scored.join(ids.filter(judge), doc_id, "left_semi").filter(F.col(found)["symbols"] > 0).select(
@@ -197,6 +196,4 @@ def checked_ids(ids: DataFrame, limit: int = 2_000_000) -> DataFrame:
 
 def _stored(df: DataFrame, purpose: str) -> DataFrame:
     """`df` written to the shared folder and read back."""
-    path = new_run_dir(df.sparkSession, f"perplexity/{purpose}")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return stored_lean(df, f"perplexity/{purpose}")

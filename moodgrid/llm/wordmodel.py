@@ -15,6 +15,7 @@ above the word's own; a word alone is a gram with 0 as the second half.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from moodgrid.llm.texts import WORD_BYTES, byte_blocks, free_name
+from moodgrid.llm.texts import WORD_BYTES, byte_blocks, free_name, stored
 
 BLOCK_BYTES = 16 << 20  # text of a block, about
+PIECE_BYTES = 1 << 20  # text handled at a time
 SHARD_BYTES = 32 << 20  # text for which there is one more shard
 FOLDED = np.frombuffer(WORD_BYTES, np.uint8)
 LOW = (1 << 32) - 1
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def word_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -110,32 +113,38 @@ def _short(gram: np.ndarray) -> np.ndarray:
     return (gram * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(32)).astype(np.uint32)
 
 
-def _questions(texts: pa.ChunkedArray, shards: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For the distinct pairs and the distinct words of a block: (grams in
-    order, their order by shard, first place of every shard in that order)."""
-    found = [np.zeros(0, np.uint64)]
-    for chunk in texts.chunks:
-        found += [np.unique(word_places(data, offsets)[2]) for data, offsets in byte_blocks(chunk, 1 << 20)]
-    pairs = np.unique(np.concatenate(found))
-    words = np.unique(np.append(pairs << np.uint64(32), np.uint64(0)))
-    result = []
-    for gram in (pairs, words):
-        shard = ((gram ^ gram >> np.uint64(32)) & np.uint64(shards - 1)).astype(np.int32)
-        order = np.argsort(shard, kind="stable")
-        result.append((gram, order, np.searchsorted(shard[order], np.arange(shards + 1))))
-    return result
+def _by_shard(gram: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """Order of grams by shard, and the first place of every shard in it."""
+    shard = ((gram ^ gram >> np.uint64(32)) & np.uint64(shards - 1)).astype(np.int32)
+    order = np.argsort(shard, kind="stable")
+    return order, np.searchsorted(shard[order], np.arange(shards + 1))
 
 
-def answer(asked: pa.Table, model: pa.Table) -> pa.Table:
-    """Counts for all questions of one shard; zero for what the model lacks."""
+def _words(pairs: np.ndarray) -> np.ndarray:
+    """The distinct words of some pairs as grams, after the start of a text."""
+    return np.unique(np.append(pairs << np.uint64(32), np.uint64(0)))
+
+
+def pack(model: pa.Table) -> pa.Table:
+    """One row for a shard of the model: its grams in order, and what is known of each."""
     short = _short(model["gram"].to_numpy().view(np.uint64))
     order = np.argsort(short)
-    known = np.append(short[order], np.uint32(0))
-    columns = [np.append(model[c].to_numpy()[order], 0).astype(np.float32) for c in ("seen", "total", "backoff")]
+    columns = {c: model[c].to_numpy()[order].astype(np.float32) for c in ("seen", "total", "backoff")}
+    return pa.table({"shard": model["shard"][:1], **{
+        c: pa.array([x.tobytes()], pa.binary()) for c, x in {"short": short[order], **columns}.items()}})
+
+
+def answer(asked: pa.Table, model: pa.Table) -> pa.Table:
+    """What the model knows for all questions of one shard; zero for what it lacks."""
+    column = lambda name, kind: np.frombuffer(model[name][0].as_py() if len(model) else b"", kind)
+    known = np.append(column("short", np.uint32), np.uint32(0))
+    columns = [np.append(column(c, np.float32), np.float32(0)) for c in ("seen", "total", "backoff")]
 
     def look_up(keys: bytes, wanted: list[np.ndarray]) -> bytes:
         keys = np.frombuffer(keys, np.uint32)
-        at = np.searchsorted(known[:-1], keys)
+        order = np.argsort(keys)
+        at = np.empty(len(keys), np.int64)
+        at[order] = np.searchsorted(known[:-1], keys[order])
         at[known[at] != keys] = len(known) - 1
         return np.concatenate([column[at] for column in wanted]).tobytes()
 
@@ -145,68 +154,87 @@ def answer(asked: pa.Table, model: pa.Table) -> pa.Table:
         "words": pa.array([look_up(k.as_py(), columns) for k in asked["words"]], pa.binary())})
 
 
-def word_bits(questions: list, answers: pa.Table):
-    """Function giving the bits of words from their grams and the bits of their spelling."""
+def pair_chances(pairs: np.ndarray, shards: int, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """For every distinct pair of a block, as logarithms to base 2: the
+    probability its counts give, and the weight they leave to the spelling."""
     answers = answers.sort_by("shard")
-    (pairs, pair_order, _), (words, word_order, _) = questions
-    seen = np.zeros(len(pairs), np.float32)
-    seen[pair_order] = np.frombuffer(b"".join(answers["pairs"].to_pylist()), np.float32)
-    single = np.zeros((3, len(words)), np.float32)
-    single[:, word_order] = np.concatenate(
+    words = _words(pairs)
+    seen, single = np.zeros(len(pairs), np.float32), np.zeros((3, len(words)), np.float32)
+    seen[_by_shard(pairs, shards)[0]] = np.frombuffer(b"".join(answers["pairs"].to_pylist()), np.float32)
+    single[:, _by_shard(words, shards)[0]] = np.concatenate(
         [np.frombuffer(a, np.float32).reshape(3, -1) for a in answers["words"].to_pylist()], axis=1)
     share, total, backoff = single
-    spelled = share[0]  # of gram 0
-    backoff = np.where(total > 0, backoff, 1)
-    total = np.maximum(total, 1)
-
-    def bits(gram: np.ndarray, spelling: np.ndarray) -> np.ndarray:
-        before = np.searchsorted(words, gram >> np.uint64(32) << np.uint64(32))
-        known = seen[np.searchsorted(pairs, gram)] / total[before] + backoff[before] * share[
-            np.searchsorted(words, gram << np.uint64(32))]
-        with np.errstate(divide="ignore"):  # an unknown word has its spelling alone
-            return -np.logaddexp2(np.log2(known), np.log2(backoff[before] * spelled) - spelling)
-
-    return bits
+    before = np.searchsorted(words, pairs >> np.uint64(32) << np.uint64(32))
+    left = np.where(total > 0, backoff, 1)[before]
+    known = seen / np.maximum(total, 1)[before] + left * share[np.searchsorted(words, pairs << np.uint64(32))]
+    with np.errstate(divide="ignore"):  # an unknown word has its spelling alone
+        return np.log2(known), np.log2(left * share[0])
 
 
-def score_by_words(docs: DataFrame, text: str, model: DataFrame, spelling: Callable, out: str) -> DataFrame:
-    """`docs` with a struct column `out`: the bits and the number of symbols of each text.
+def score_by_words(docs: DataFrame, text: str, model: DataFrame, spelling: Callable, out: str,
+                   keep: list[str], passes: int = 4) -> DataFrame:
+    """Columns `keep` of `docs` with a struct column `out`: the bits and the number
+    of symbols of each text.
 
     `spelling()` is called once a block and gives a function of (bytes, offsets)
     returning the bits of every byte and whether it counts.  Rows equal in every
-    column share a block.
+    column share a block.  Each of `passes` scores its part of the blocks and frees
+    the disk that moving them took before the next one starts.
     """
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     shards = 1 << max(6, (size // SHARD_BYTES).bit_length())
     given, block = docs.columns, free_name(docs, "_block")
-    dealt = docs.withColumn(block, F.pmod(F.xxhash64(*given), F.lit(size // BLOCK_BYTES + 1)))
+    dealt = docs.withColumn(block, F.pmod(F.xxhash64(*given), F.lit(size // BLOCK_BYTES + passes)))
 
     def ask(table: pa.Table) -> pa.Table:
+        pairs = np.unique(np.concatenate([np.zeros(0, np.uint64), *[
+            np.unique(word_places(*piece)[2]) for chunk in table[text].chunks for piece in byte_blocks(chunk, PIECE_BYTES)]]))
         columns = {"block": pa.array([table[block][0].as_py()] * shards, pa.int64()), "shard": pa.array(range(shards), pa.int32())}
-        for name, (gram, order, ends) in zip(("pairs", "words"), _questions(table[text], shards)):
+        for name, gram in (("pairs", pairs), ("words", _words(pairs))):
+            order, ends = _by_shard(gram, shards)
             keys = _short(gram[order])
             columns[name] = pa.array([keys[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
         return pa.table(columns)
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        bits_of, spell = word_bits(_questions(table[text], shards), answers), spelling()
-        bits, symbols = [np.zeros(0)], [np.zeros(0)]
-        for chunk in table[text].chunks:
-            for data, offsets in byte_blocks(chunk):
-                cost, counted = spell(data, offsets)
-                start, end, gram = word_places(data, offsets)
-                until = np.append(0.0, np.cumsum(cost, dtype=np.float64))
-                spelled = until[end] - until[start]
-                gain = np.where(counted[start], bits_of(gram, spelled) - spelled, 0)  # a word at the very start is only spelled
-                gained = np.append(0.0, np.cumsum(gain))[np.searchsorted(start, offsets)]
-                bits.append(np.diff(until[offsets] + gained))
-                symbols.append(np.diff(np.append(0, np.cumsum(counted))[offsets]))
+        pieces = [(*piece, *word_places(*piece)) for chunk in table[text].chunks for piece in byte_blocks(chunk, PIECE_BYTES)]
+        pairs, place = np.unique(np.concatenate([np.zeros(0, np.uint64), *[p[-1] for p in pieces]]), return_inverse=True)
+        (known, left), spell = pair_chances(pairs, shards, answers), spelling()
+        bits, symbols, done = [np.zeros(0)], [np.zeros(0)], 0
+        for data, offsets, start, end, _ in pieces:
+            cost, counted = spell(data, offsets)
+            own, done = place[done:done + len(start)], done + len(start)
+            until = np.append(0.0, np.cumsum(cost, dtype=np.float64))
+            spelled = until[end] - until[start]
+            # A word at the very start of a text is only spelled.
+            gain = np.where(counted[start], -np.logaddexp2(known[own], left[own] - spelled) - spelled, 0)
+            gained = np.append(0.0, np.cumsum(gain))[np.searchsorted(start, offsets)]
+            bits.append(np.diff(until[offsets] + gained))
+            symbols.append(np.diff(np.append(0, np.cumsum(counted))[offsets]))
         found = pa.StructArray.from_arrays([pa.array(np.concatenate(x), pa.float64()) for x in (bits, symbols)], ["bits", "symbols"])
         return table.select(given).append_column(out, found)
 
     shard = F.col("gram").bitwiseXOR(F.shiftrightunsigned("gram", 32)).bitwiseAND(F.lit(shards - 1)).cast("int")
     reply = "block bigint, shard int, pairs binary, words binary"
-    answers = (dealt.groupBy(block).applyInArrow(ask, reply).groupBy("shard")
-               .cogroup(model.withColumn("shard", shard).groupBy("shard")).applyInArrow(answer, reply))
+    packed = stored_lean(model.withColumn("shard", shard).groupBy("shard").applyInArrow(
+        pack, "shard int, short binary, seen binary, total binary, backoff binary"), "perplexity/shards")
     schema = T.StructType(docs.schema.fields + [T.StructField(out, T._parse_datatype_string("bits double, symbols double"))])
-    return dealt.groupBy(block).cogroup(answers.groupBy("block")).applyInArrow(score, schema)
+    parts = []
+    for i in range(passes):
+        part = dealt.filter(F.col(block) % passes == i)
+        answers = (part.groupBy(block).applyInArrow(ask, reply).groupBy("shard")
+                   .cogroup(packed.groupBy("shard")).applyInArrow(answer, reply))
+        parts.append(stored_lean(part.groupBy(block).cogroup(answers.groupBy("block")).applyInArrow(score, schema)
+                                 .select(*keep, out), "perplexity/scored"))
+    return reduce(DataFrame.unionAll, parts)
+
+
+def stored_lean(df: DataFrame, purpose: str) -> DataFrame:
+    """`df` written to the shared folder and read back; its shuffle files go as
+    soon as it is written, not when the driver next collects garbage."""
+    conf, before = df.sparkSession.conf, df.sparkSession.conf.get(CLEANUP, "false")
+    conf.set(CLEANUP, "true")
+    try:
+        return stored(df, purpose)
+    finally:
+        conf.set(CLEANUP, before)

@@ -67,6 +67,6 @@ def test_bits_of_all_texts(spark, monkeypatch, block_bytes):
         return cost, max(0, size - 1)
 
     model = word_model(pair_counts(good, "text"))
-    got = {r[0]: (r[1], r[2]) for r in score_by_words(docs, "text", model, flat_spelling, "found").select(
+    got = {r[0]: (r[1], r[2]) for r in score_by_words(docs, "text", model, flat_spelling, "found", ["doc_id"]).select(
         "doc_id", "found.bits", "found.symbols").collect()}
     assert got == {i: pytest.approx(bits(t), rel=1e-4, abs=1e-4) for i, t in enumerate(texts)}
