@@ -34,6 +34,8 @@ SHINGLE = 3
 ROWS, BANDS = 5, 32  # at a similarity of 0.85, all bands miss once in 10^8 pairs
 CHUNK = 1 << 14  # shingles at a time
 BLOCK = 1 << 18  # shingles on either side of a comparison
+TEXTS = 1 << 11  # sets on either side; memory grows with their square
+STRIP = 1 << 8  # sets whose results are judged at a time
 COLUMNS = 1 << 12  # shingles compared at a time
 
 
@@ -167,20 +169,28 @@ def _compare(percent: int, sets: pa.Table) -> pa.Table:
         has = np.zeros((len(nodes), min(COLUMNS, int(column[-1]) + 1 - start)), np.float32)
         has[row[a:b], column[a:b] - start] = 1
         shared += has @ has.T
-    one, two = np.nonzero(np.triu(100 * shared >= percent * (sizes[:, None] + sizes - shared), 1) & (part[:, None] != part))
+    ones, twos, every = [], [], np.arange(len(nodes))
+    for start in range(0, len(nodes), STRIP):
+        strip = slice(start, start + STRIP)
+        both = shared[strip].astype(np.float64)
+        alike = 100 * both >= percent * (sizes[strip, None] + sizes - both)
+        one, two = np.nonzero(alike & (every > every[strip, None]) & (part[strip, None] != part))
+        ones.append(one + start)
+        twos.append(two)
+    one, two = np.concatenate(ones), np.concatenate(twos)
     roots = join_roots(np.arange(len(nodes)), one, two)
     linked = np.flatnonzero(roots != np.arange(len(roots)))
     return pa.table({"u": nodes[roots[linked]], "v": nodes[linked]})
 
 
-def _block_links(members: DataFrame, centres: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(u, v): links that connect all alike members of a bucket.
+def _paired_blocks(members: DataFrame, centres: DataFrame) -> DataFrame:
+    """(band, node, part, i, j): the comparisons (i, j) of two blocks that a member takes part in.
 
     Most of a large bucket is in one group by now, and only the others must be
     compared, with each other and with it.  Both sides are dealt into blocks of
-    about BLOCK shingles, and a task compares two blocks."""
+    about BLOCK shingles or TEXTS sets, whichever is reached first."""
     rows = members.join(centres.select("band", "inner"), "band").withColumn("outer", F.col("part") != F.col("inner")).drop("inner")
-    size = lambda side: F.ceil(F.sum(F.when(side, F.col("n")).otherwise(0)) / BLOCK)
+    size = lambda side: F.ceil(F.greatest(F.sum(F.when(side, F.col("n")).otherwise(0)) / BLOCK, F.count_if(side) / TEXTS))
     buckets = rows.groupBy("band").agg(size(F.col("outer")).alias("outer_blocks"), size(~F.col("outer")).alias("inner_blocks"),
                                        F.count("*").alias("k"), F.bit_xor(F.xxhash64("node")).alias("same"))
     # Buckets with equal members need one comparison.
@@ -192,12 +202,15 @@ def _block_links(members: DataFrame, centres: DataFrame, sets: DataFrame, percen
         F.transform(upto("outer_blocks"), lambda q: F.struct(F.least(mine, q).alias("i"), F.greatest(mine, q).alias("j"))),
         F.transform(upto("inner_blocks"), lambda q: F.struct(mine.alias("i"), (-1 - q).alias("j")))
     )).otherwise(F.transform(upto("outer_blocks"), lambda q: F.struct(q.alias("i"), (-1 - own("inner_blocks")).alias("j"))))
-    dealt = rows.join(buckets, "band").select("band", "node", "part", F.explode(meets).alias("pair")).select("band", "node", "part", "pair.*")
+    return rows.join(buckets, "band").select("band", "node", "part", F.explode(meets).alias("pair")).select("band", "node", "part", "pair.*")
+
 
+def _block_links(members: DataFrame, centres: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(u, v): links that connect all alike members of a bucket; a task compares two blocks."""
     def compare(block: pa.Table) -> pa.Table:
         return _compare(percent, block)
 
-    return dealt.join(sets, "node").groupBy("band", "i", "j").applyInArrow(compare, "u bigint, v bigint")
+    return _paired_blocks(members, centres).join(sets, "node").groupBy("band", "i", "j").applyInArrow(compare, "u bigint, v bigint")
 
 
 def _groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from moodgrid.llm import minhash
@@ -55,3 +56,18 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     assert sorted(map(tuple, got), key=str) == sorted(
         [(1, 2, 1), (1, 2, 1), (None, 2, 1), (7, 2, 1), (7, 1, 7), (None, 1, None), (None, 0, None)], key=str)
     assert near_duplicate_sets(table(spark, rows).filter("doc_id > 9")).count() == 0
+
+
+def test_blocks_of_short_texts_stay_small(spark):
+    # 10,000 sets of 20 shingles in one bucket, none linked yet: few shingles, but 10^8 pairs.
+    members = spark.range(10000).selectExpr("1L AS band", "id AS node", "20L AS n", "0L AS own", "id AS part")
+    blocks = minhash._paired_blocks(members, minhash._centres(members)).groupBy("band", "i", "j").count()
+    assert blocks.agg({"count": "max"}).first()[0] < 2.5 * minhash.TEXTS
+
+
+def test_comparison_in_strips_finds_every_link():
+    # Sets 2k and 2k + 1 share 19 of 20 shingles; others share none.
+    count = 3 * minhash.STRIP + 10
+    sets = [[(i // 2) * 100 + j for j in range(19)] + [(i // 2) * 100 + 50 + i % 2] for i in range(count)]
+    found = minhash._compare(85, pa.table({"node": range(count), "part": range(count), "shingles": sets}))
+    assert sorted(zip(*found.to_pydict().values())) == [(i, i + 1) for i in range(0, count, 2)]
