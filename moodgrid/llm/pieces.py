@@ -1,11 +1,10 @@
 """SentencePiece encoding and decoding with a prefix table.
 
-Byte-pair merging gives every prefix of a word exactly one last token.  The
-encoder walks a word once, keeps the tokens that end at each position (found
-by an automaton over the vocabulary), and stores the one that can follow the
-last token of the prefix before it: a pair of tokens can stand side by side if
-merging never joins across their border.  The ids are then read backwards
-from the end of the word.
+Byte-pair merging gives every prefix of a word exactly one last token: the
+longest piece ending there that can follow the last token of the prefix before
+it.  A pair of tokens can stand side by side if merging never joins across
+their border.  The table of prefixes is shared by all words, so a new word
+mostly costs its last token alone.
 """
 
 from __future__ import annotations
@@ -13,8 +12,8 @@ from __future__ import annotations
 import hashlib
 import re
 from array import array
+from collections.abc import Callable
 
-import ahocorasick
 import numpy as np
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -24,11 +23,35 @@ from moodgrid.llm.texts import scanner
 
 SPACE = "▁"  # stands for a blank inside pieces
 MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-CACHED_WORDS = 150_000
+CACHED_WORDS = 240_000  # prefixes included
 CACHED_PAIRS = 150_000
+LONG_WORD = 64  # characters; longer words have a table of their own
 NEVER = float("inf")
 
 
+class _Prefixes(dict):
+    """Ids of words and prefixes met lately; others are encoded when asked for.
+
+    A full half of the cache stays at hand while the other fills, so that
+    frequent words are not encoded again."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+        self.earlier: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.earlier.get(word)
+        if ids is None:
+            ids = self.encode(word)
+        if len(word) <= LONG_WORD:
+            if len(self) >= CACHED_WORDS // 2:
+                self.earlier = dict(self)
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class PieceTable:
     """Vocabulary, merge order and word cache of one byte-pair piece model."""
 
@@ -47,16 +70,18 @@ class PieceTable:
             elif not pieces.is_control(i) and not pieces.is_unknown(i):
                 self.ids[piece] = i
                 self.bytes[i] = piece.replace(SPACE, " ").encode()
-        self.chars = {piece for piece in self.ids if len(piece) == 1}
         # Earlier merges have higher scores; equal scores share a rank.
         self.rank = {p: -pieces.get_score(i) for p, i in self.ids.items()}
-        self.left: dict[int, list[tuple[str, float]]] = {}
-        self.right: dict[int, list[tuple[str, float]]] = {}
-        self.found = ahocorasick.Automaton()
+        self.split: dict[str, tuple[str, str]] = {}
+        self.tokens: dict[int, str] = {}
+        # Per last character, the characters that can precede it and the longest piece so far.
+        self.endings: dict[str, tuple[dict, int]] = {}
+        self.shorter = [-1] * size  # the longest other piece that a piece ends with
         self.lengths = [0] * size
+        self.coded = [i.to_bytes(4, "little") for i in range(size)]
         self._index_pieces()
-        self.pairs: dict[tuple[int, int], bool] = {}
-        self.words: dict[str, bytes] = {}
+        self.pairs: dict[int, bool] = {}
+        self.words = _Prefixes(self._word)
         self.split_words = self._word_pattern()
 
     def _word_pattern(self) -> re.Pattern:
@@ -64,41 +89,58 @@ class PieceTable:
 
         A word may start with blanks.  It ends before a blank, and letters and
         digits end before a mark or line break, unless the vocabulary has a
-        piece that joins them.
+        piece that joins the last of them to it.
         """
         bodies = [piece.lstrip(SPACE) for piece in self.ids]
         if any(SPACE in body for body in bodies):
             return re.compile("(?s).+")
-        joined = {b for body in bodies for a, b in zip(body, body[1:]) if a.isalnum()}
-        marks = "".join(re.escape(m) for m in MARKS if m not in joined)
-        if not marks or any("\n" in body for body in bodies):
+        if any("\n" in body for body in bodies):
             return re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        return re.compile(f"{SPACE}*(?:[^\\W_]+(?=[{marks}{SPACE}\n]|$)|[^{SPACE}\n]+)|{SPACE}+|\n+")
+        joined: dict[str, set[str]] = {mark: set() for mark in MARKS}
+        for body in bodies:
+            for a, b in zip(body, body[1:]):
+                if b in joined and a.isalnum():
+                    joined[b].add(a)
+        free = "".join(re.escape(mark) for mark, before in joined.items() if not before)
+        ends = [f"(?=[{free}{SPACE}\n]|$)"] + [
+            f"(?={re.escape(mark)})(?<![{''.join(sorted(before))}])" for mark, before in joined.items() if before]
+        return re.compile(f"{SPACE}*+(?:[^\\W_]++(?:{'|'.join(ends)})|[^{SPACE}\n]++)|{SPACE}+|\n+")
 
     def _index_pieces(self) -> None:
-        """Each piece's outermost parts in merge order, from its last merge down.
+        """The last two parts merged into each piece, and the tree of pieces.
 
         A piece that merging splits otherwise can never be a token and is left
-        out of the automaton.
+        out of both.
         """
-        split: dict[str, tuple[str, str]] = {}
         for piece, i in sorted(self.ids.items(), key=lambda x: len(x[0])):
             if len(piece) > 1:
                 parts = self._merge_all(piece)
                 if parts is None:
                     continue
-                split[piece] = parts
-            for side, edges in ((0, self.left), (1, self.right)):
-                part, next_rank, chain = piece, NEVER, []
-                while True:
-                    chain.append((part, next_rank))
-                    if len(part) == 1:
-                        break
-                    next_rank, part = self.rank[part], split[part][side]
-                edges[i] = chain[::-1]
+                self.split[piece] = parts
+            self.tokens[i] = piece
             self.lengths[i] = len(piece)
-            self.found.add_word(piece, i)
-        self.found.make_automaton()
+            self._add_to_tree(piece, i)
+        self.longest = max(self.lengths)
+
+    def _edges(self, piece: str, side: int) -> list[tuple[str, float]]:
+        """What stands at one side (0: left) of a piece while it is merged, from
+        its outermost character on, each with the rank of the merge that ends it."""
+        chain = [(piece, NEVER)]
+        while len(piece) > 1:
+            next_rank, piece = self.rank[piece], self.split[piece][side]
+            chain.append((piece, next_rank))
+        return chain[::-1]
+
+    def _add_to_tree(self, piece: str, i: int) -> None:
+        """Pieces come by ascending length, so all that `piece` ends with are there."""
+        before, longest = self.endings, -1
+        for char in piece[:0:-1]:
+            if char not in before:
+                before[char] = ({}, longest)
+            before, longest = before[char]
+        self.shorter[i] = longest
+        before[piece[0]] = ({}, i)
 
     def _merge_all(self, piece: str) -> tuple[str, str] | None:
         """The last two parts merged when `piece` stands alone; None if it stays split."""
@@ -119,7 +161,9 @@ class PieceTable:
         one first and the left one on a tie; a merge across the border wins
         when it comes before both.
         """
-        a, b = self.right[first], self.left[second]
+        if first not in self.tokens:  # bytes never merge
+            return True
+        a, b = self._edges(self.tokens[first], 1), self._edges(self.tokens[second], 0)
         i = j = 0
         while True:
             (left, left_next), (right, right_next) = a[i], b[j]
@@ -133,55 +177,61 @@ class PieceTable:
                 j += 1
         if len(self.pairs) >= CACHED_PAIRS:
             self.pairs.clear()
-        self.pairs[first, second] = apart
+        self.pairs[first * len(self.lengths) + second] = apart
         return apart
 
-    def _known(self, run: str) -> list[int]:
-        """Ids of characters that are all in the vocabulary."""
-        last = [-1] * len(run)  # the last token of each prefix
-        lengths, pairs = self.lengths, self.pairs
-        for end, i in self.found.iter(run):
-            if last[end] < 0:
-                before = end - lengths[i]
-                if before < 0:
-                    last[end] = i
-                elif (first := last[before]) >= 0:
-                    fits = pairs.get((first, i))
-                    if self.fits(first, i) if fits is None else fits:
-                        last[end] = i
-        out, at = [], len(run) - 1
-        while at >= 0:
-            out.append(last[at])
-            at -= lengths[last[at]]
-        return out[::-1]
+    def _last_piece(self, run: str) -> int:
+        """The longest piece that `run` ends with; -1 after an unknown character."""
+        before, i = self.endings, -1
+        for char in run[:-self.longest - 1:-1]:
+            if (step := before.get(char)) is None:
+                break
+            before, i = step
+        return i
+
+    def _bytes_of(self, char: str) -> bytes:
+        """Ids of a character that is not in the vocabulary."""
+        return array("I", [self.byte_ids[b] for b in char.encode("utf-8", "replace")]).tobytes()
 
     def _word(self, word: str) -> bytes:
-        if self.chars.issuperset(word):
-            return array("I", self._known(word)).tobytes()
-        ids: list[int] = []
-        start = 0
-        for at, char in enumerate(word):
-            if char not in self.chars:  # never merges; written as its bytes
-                ids += self._known(word[start:at])
-                ids += [self.byte_ids[b] for b in char.encode("utf-8", "replace")]
-                start = at + 1
-        ids += self._known(word[start:])
-        return array("I", ids).tobytes()
+        if len(word) > LONG_WORD:
+            return self._long_word(word)
+        i = self._last_piece(word)
+        if i < 0:
+            return (self.words[word[:-1]] if len(word) > 1 else b"") + self._bytes_of(word[-1])
+        size, pairs = len(self.lengths), self.pairs
+        while (length := self.lengths[i]) < len(word):
+            ids = self.words[word[:-length]]
+            first = int.from_bytes(ids[-4:], "little")
+            fits = pairs.get(first * size + i)
+            if self.fits(first, i) if fits is None else fits:
+                return ids + self.coded[i]
+            i = self.shorter[i]
+        return self.coded[i]
+
+    def _long_word(self, word: str) -> bytes:
+        last = [-1] * (len(word) + 1)  # the last token of each prefix; -1 for none or bytes
+        size, pairs = len(self.lengths), self.pairs
+        for end in range(1, len(word) + 1):
+            i = self._last_piece(word[max(0, end - self.longest):end])
+            while i >= 0 and (first := last[end - self.lengths[i]]) >= 0:
+                fits = pairs.get(first * size + i)
+                if self.fits(first, i) if fits is None else fits:
+                    break
+                i = self.shorter[i]
+            last[end] = i
+        out, end = [], len(word)
+        while end > 0:
+            i = last[end]
+            out.append(self.coded[i] if i >= 0 else self._bytes_of(word[end - 1]))
+            end -= self.lengths[i] if i >= 0 else 1
+        return b"".join(out[::-1])
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian 32-bit integers, with begin and end ids."""
         out = [array("I", [self.begin]).tobytes()]
         if text:
-            words, known = self.split_words.findall(SPACE + text.replace(" ", SPACE)), self.words
-            for word in words:
-                ids = known.get(word)
-                if ids is None:
-                    ids = self._word(word)
-                    if len(word) <= 64:
-                        if len(known) >= CACHED_WORDS:
-                            known.clear()
-                        known[word] = ids
-                out.append(ids)
+            out += map(self.words.__getitem__, self.split_words.findall(SPACE + text.replace(" ", SPACE)))
         out.append(array("I", [self.end]).tobytes())
         return b"".join(out)
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
+from moodgrid.llm import pieces
 from moodgrid.llm.pieces import PieceTable, encode_pieces
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -35,6 +36,24 @@ def test_random_texts(library, own):
         assert own.decode(ids) == library.decode(want), text
 
 
+def test_long_words(library, own):
+    rng = random.Random(9)
+    parts = [p for p in PARTS if " " not in p and p not in ("\n", "\t", "\r", "▁", "　", "\0")] + ["tion", "\u0e3f", "ꙮ"]
+    for _ in range(300):
+        text = "".join(rng.choices(parts, k=rng.randrange(20, 120)))
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_bos=True, add_eos=True), text
+
+
+def test_words_are_encoded_once(own, monkeypatch):
+    """A word at the end of a sentence is the same word, and a full cache keeps frequent words."""
+    assert own.split_words.findall("▁the▁end.") == ["▁the", "▁end", "."]
+    monkeypatch.setattr(pieces, "CACHED_WORDS", 200)
+    words, asked = pieces._Prefixes(lambda word: asked.append(word) or b""), []
+    for i in range(1000):
+        words["often"], words[f"rare{i}"]
+    assert asked.count("often") == 1 and len(words) + len(words.earlier) <= 200
+
+
 def test_column(spark, library):
     rows = [(1, None, 5), (2, "", 5), (3, "Some text, twice. " * 3000, None)]
     got = {r.doc_id: r.pieces for r in encode_pieces(
