@@ -27,7 +27,7 @@ from pyspark.sql.utils import AnalysisException
 from moodgrid.functions.time import epoch_micros, from_epoch_micros, period_seconds, time_floor
 from moodgrid.operators.prices import HOUR_US, candles, clean_ticks
 from moodgrid.plans.raw_store import GenerationStore
-from moodgrid.session import checked_broadcast
+from moodgrid.session import checked_broadcast, cut_lineage
 
 CANDLE_SCHEMA = T.StructType([
     T.StructField("token", T.StringType()), T.StructField("__time", T.TimestampNTZType()),
@@ -83,7 +83,7 @@ def run_candle_stream(ticks_stream: DataFrame, history_path: str, store: Generat
         clean, _ = clean_ticks(context)
         inside = clean.withColumn("_b", time_floor("__time", period)).join(
             affected.withColumnRenamed("__time", "_b"), ["token", "_b"], "left_semi").drop("_b")
-        fresh = candles(inside, period)
+        fresh = cut_lineage(candles(inside, period))  # used twice, and cleaning is most of the work
         gone = affected.join(fresh.select("token", "__time"), ["token", "__time"], "left_anti")
         store.upsert(fresh, ["token", "__time"], deleted=gone)
         affected.unpersist()

@@ -3,7 +3,7 @@
 from datetime import datetime, timedelta
 
 from moodgrid.session import new_run_dir
-from moodgrid.streaming import dedupe
+from moodgrid.streaming import candles, dedupe
 
 T0 = datetime(2024, 1, 1)
 SCHEMA = "post_id long, __time timestamp_ntz, ingested_at timestamp_ntz"
@@ -30,3 +30,20 @@ def test_posts_are_emitted_once_at_first_arrival(spark):
     deliver([(3, 0, 1), (4, 2, 40)])
     rows = dedupe.read_first_arrivals(spark, f"{root}/out").collect()
     assert sorted(map(tuple, rows)) == [(1, _at(6), _at(8)), (2, _at(1), _at(3)), (3, _at(4), _at(30)), (4, _at(2), _at(40))]
+
+
+def test_ticks_are_cleaned_once_for_new_and_removed_candles(spark):
+    root = new_run_dir(spark, "test_candles")
+    ticks = [(_at(m), "Coin", 2.0 + m) for m in (1, 2, 20)]  # made-up prices
+    spark.createDataFrame(ticks, "__time timestamp_ntz, token string, value double").write.parquet(f"{root}/in")
+    seen = []
+
+    class Store:
+        def upsert(self, rows, keys, deleted):
+            seen.append((rows.count(), deleted.count(), deleted._jdf.queryExecution().toString()))
+
+    stream = spark.readStream.schema("__time timestamp_ntz, token string, value double").parquet(f"{root}/in")
+    candles.run_candle_stream(stream, f"{root}/history", Store(), f"{root}/checkpoint").awaitTermination()
+    (new, gone, plan), = seen
+    assert (new, gone) == (2, 8)  # ten buckets lie within an hour of a tick
+    assert "percentile" not in plan and "_band" not in plan
